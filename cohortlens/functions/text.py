@@ -90,12 +90,15 @@ def _mark_consonant_y(w: Column) -> Column:
     return _rx(w, r"yy", "yY")
 
 
-def _step1(w: Column) -> Column:
-    # 1a: plurals.
+def _step1a(w: Column) -> Column:
+    # Plurals.
     w = _rx(w, r"sses$", "ss")
     w = _rx(w, r"ies$", "i")
-    w = _rx(w, r"([^s])s$", "$1")
-    # 1b: 'eed' with m > 0 loses its d; other 'eed' words keep it and skip
+    return _rx(w, r"([^s])s$", "$1")
+
+
+def _step1b(w: Column) -> Column:
+    # 'eed' with m > 0 loses its d; other 'eed' words keep it and skip
     # the 'ed'/'ing' rule.
     w = _rx(w, rf"^(.*{_V}{_C}.*)eed$", "$1ee")
     w = _rx(w, rf"^(.*{_V}.*)(?<!e)ed$", "$1#")
@@ -106,9 +109,14 @@ def _step1(w: Column) -> Column:
     w = _rx(w, r"bl#$", "ble")
     w = _rx(w, r"iz#$", "ize")
     w = _rx(w, r"([^aeiouylsz#])\1#$", "$1")
+    # 'yy' ending in a consonant y is a double consonant too.
+    w = _rx(w, r"yY#$", "y")
     w = _rx(w, rf"^({_C}+{_V}[^aeiouywxY#])#$", "$1e")
-    w = _rx(w, r"#$", "")
-    # 1c: terminal y becomes i when the stem has a vowel.
+    return _rx(w, r"#$", "")
+
+
+def _step1c(w: Column) -> Column:
+    # Terminal y becomes i when the stem has a vowel.
     return _rx(w, rf"^(.*{_V}.*)[yY]$", "$1i")
 
 
@@ -142,30 +150,59 @@ def _step5(w: Column) -> Column:
     return _rx(w, rf"^(?=.*{_V}{_C}.*{_V}{_C})(.*l)l$", "$1")
 
 
+# Porter's steps as (gate, rewrite) pairs.  A rewrite runs only when its gate
+# (a cheap suffix test) matches; most tokens pass most gates untouched.
+_STAGES = [
+    ("y", _mark_consonant_y),
+    ("s$", _step1a),
+    ("(ed|ing)$", _step1b),
+    ("[yY]$", _step1c),
+    (_alternation([s for _, g in _STEP2 for s in g]) + "$",
+     lambda w: _suffix_step(w, _STEP2, rf"^({_C}*{_V}*)#")),
+    (_alternation([s for _, g in _STEP3 for s in g]) + "$",
+     lambda w: _suffix_step(w, _STEP3, rf"^({_C}*{_V}*)#")),
+    (_alternation(_STEP4) + "$", _step4),
+    ("[el]$", _step5),
+]
+
+
 def porter_stem(token: Column) -> Column:
-    """Porter stem of a lower-cased token; tokens that are not at least three
-    ASCII letters are returned unchanged."""
-    w = _mark_consonant_y(token)
-    w = _step1(w)
-    # Steps 2 and 3 need m > 0: drop the mark when the stem is C*V*.
-    w = _suffix_step(w, _STEP2, rf"^({_C}*{_V}*)#")
-    w = _suffix_step(w, _STEP3, rf"^({_C}*{_V}*)#")
-    w = _step4(w)
-    w = _step5(w)
+    """Porter stem of a lower-cased token as one column expression; tokens
+    that are not at least three ASCII letters are returned unchanged.
+
+    Every step is applied unconditionally here; ``stem_column`` is the
+    faster, gated form for tables of tokens.
+    """
+    w = token
+    for _, rewrite in _STAGES:
+        w = rewrite(w)
     stem = F.translate(w, "Y", "y")
     return F.when(token.rlike(STEMMABLE_PATTERN), stem).otherwise(token)
 
 
 def stem_column(df, token: str = "token", out: str = "stem"):
-    """Add ``out`` = Porter stem of ``token`` to an already aggregated table.
-
-    The stem is produced by a generator over a one-element array.  Filters
-    and semi joins on a generator's output cannot be pushed below it, so the
-    optimizer cannot move a predicate on the stem under the aggregation that
-    made the tokens distinct; the chain then runs once per distinct token,
+    """Add ``out`` = Porter stem of ``token`` (same result as ``porter_stem``).
+
+    Each step is a separate projection guarded by its gate, ``when(gate,
+    rewrite(w)).otherwise(w)``.  The step's input is referenced more than
+    once, so the optimizer keeps the projections apart instead of inlining
+    them, and the plan grows linearly with the number of steps.  Tokens that
+    cannot be stemmed skip every step (their working value is NULL).
+
+    The stem is finally produced by a generator over a one-element array.
+    Filters and semi joins on a generator's output cannot be pushed below
+    it, so a predicate on the stem cannot move under the aggregation that
+    made the tokens distinct: the chain runs once per distinct token there,
     never once per occurrence.
     """
-    return df.select("*", F.explode(F.array(porter_stem(F.col(token)))).alias(out))
+    work = "_stem_work"
+    tok = F.col(token)
+    df = df.withColumn(work, F.when(tok.rlike(STEMMABLE_PATTERN), tok))
+    for gate, rewrite in _STAGES:
+        w = F.col(work)
+        df = df.withColumn(work, F.when(w.rlike(gate), rewrite(w)).otherwise(w))
+    stem = F.coalesce(F.translate(F.col(work), "Y", "y"), tok)
+    return df.select(*[c for c in df.columns if c != work], F.explode(F.array(stem)).alias(out))
 
 
 def tokens(text: Column) -> Column:

@@ -89,9 +89,22 @@ def vocabulary_diff(vocabulary: DataFrame, stemmed: DataFrame) -> DataFrame:
     )
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than that.
+
+    Tokenizing and stemming are CPU-bound.  A large input already arrives in
+    many splits (one per file block), and is left as it is; a small input
+    read from a few files is redistributed so every core gets a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def field_tokens(lines: DataFrame, *keep: str) -> DataFrame:
     """Text fields of the lines with their token arrays (``toks``)."""
-    fields = text_fields(lines, *keep)
+    fields = spread_over_cores(text_fields(lines, *keep))
     return fields.select(*keep, "field", tokens(F.col("text")).alias("toks"))
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import porter_stem, stem_column, whitespace_words
+from cohortlens.functions.text import stem_column, whitespace_words
 from cohortlens.operators.cohorts import broadcast_if_small
 from cohortlens.operators.lexicon import explode_tokens, field_tokens
 from cohortlens.operators.ranking import top_k
@@ -29,9 +29,8 @@ def token_table(lines: DataFrame) -> DataFrame:
     exploded = fields.select("kind", "post_id", "field", F.posexplode_outer("toks").alias("pos", "token")).where(
         F.col("token").isNotNull()
     )
-    return exploded.select(
-        "kind", "post_id", "field", F.col("pos").cast("int").alias("pos"), "token",
-        porter_stem(F.col("token")).alias("stem"),
+    return stem_column(
+        exploded.select("kind", "post_id", "field", F.col("pos").cast("int").alias("pos"), "token")
     )
 
 
@@ -46,9 +45,8 @@ def content_token_table(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
         F.col("token").isNotNull()
     )
     kept = exploded.join(_stop_list(stop_words), on="token", how="left_anti")
-    return kept.select(
-        "kind", "post_id", "field", F.col("pos").cast("int").alias("pos"), "token",
-        porter_stem(F.col("token")).alias("stem"),
+    return stem_column(
+        kept.select("kind", "post_id", "field", F.col("pos").cast("int").alias("pos"), "token")
     )
 
 
