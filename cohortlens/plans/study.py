@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import activity, cohorts, distribution, lexicon, overlap, temporal, terms
+from cohortlens.operators import activity, cohorts, distribution, lexicon, overlap, sketches, temporal, terms
 from cohortlens.operators.ranking import top_k
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
 from cohortlens.sources.tables import study_tables
@@ -542,3 +542,28 @@ def ks_lexicon_rates(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.ks_two_sample(
         rates, ["kind"], "rate", "cohort", cohorts.FLAGGED, cohorts.BASELINE
     )
+
+
+# ------------------------------------------------------------ approximate
+
+APPROX_TOP_TERMS = 100
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def approx_distinct_authors_by_community(spark: SparkSession, folder: str) -> DataFrame:
+    lines = Study(spark, folder).lines
+    return sketches.approx_distinct(lines, ["kind", "community"], "author", "authors_est")
+
+
+def approx_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    rates = author_rates_by_cohort(spark, folder)
+    return sketches.approx_quantiles(rates, ["kind", "cohort"], "rate", QUARTILES)
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    occ = terms.content_tokens(s.cohort_lines, s.stop_words, "kind", "cohort")
+    frequent = sketches.heavy_hitters(occ, ["kind", "cohort"], "token")
+    per_stem = terms.stem_counts(frequent, ["kind", "cohort"])
+    top = top_k(per_stem, ["kind", "cohort"], [F.col("n").desc(), F.col("stem").asc()], APPROX_TOP_TERMS)
+    return top.select("kind", "cohort", "stem", F.col("n").cast("bigint").alias("n_est"))
