@@ -96,6 +96,8 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     many splits (one per file block), and is left as it is; a small input
     read from a few files is redistributed so every core gets a share.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators import activity, cohorts, distribution, lexicon, overlap, sketches, temporal, terms
 from cohortlens.operators.ranking import top_k
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
+from cohortlens.session import fresh_folder
+from cohortlens.sources import store
 from cohortlens.sources.tables import study_tables
 from cohortlens.functions.time import time_keys
 
@@ -567,3 +569,12 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     per_stem = terms.stem_counts(frequent, ["kind", "cohort"])
     top = top_k(per_stem, ["kind", "cohort"], [F.col("n").desc(), F.col("stem").asc()], APPROX_TOP_TERMS)
     return top.select("kind", "cohort", "stem", F.col("n").cast("bigint").alias("n_est"))
+
+
+# ------------------------------------------------------------------ merge
+
+def merge_dump_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every dump, month by month, into a fresh posts table."""
+    path = fresh_folder(spark, "posts")
+    store.merge_dumps(spark, path, ingest_post_dumps(spark, folder))
+    return store.read_posts(spark, path)
