@@ -40,3 +40,9 @@ def share_of_total(
     joined = df.join(totals, on=list(by), how="inner") if by else df.crossJoin(totals)
     share = F.lit(scale) * F.col(value).cast("double") / F.col("_total").cast("double")
     return joined.withColumn(out, share).drop("_total")
+
+
+def top_per_kind(df: DataFrame, key: str, value: str, k: int, columns: Sequence[str]) -> DataFrame:
+    """The ``k`` rows of largest ``value`` per kind, ties by ``key``, ranked."""
+    top = top_k(df, ["kind"], [F.col(value).desc(), F.col(key).asc()], k)
+    return top.select("kind", F.col("rank").cast("int").alias("rank"), key, *columns)

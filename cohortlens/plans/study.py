@@ -8,11 +8,13 @@ are the operators in ``cohortlens.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import activity, cohorts, distribution, lexicon, overlap, sketches, temporal, terms
-from cohortlens.operators.ranking import top_k
+from cohortlens.operators import (
+    activity, cohorts, distribution, lexicon, lookalike, overlap, sketches, temporal, terms,
+)
+from cohortlens.operators.ranking import top_k, top_per_kind
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
 from cohortlens.session import fresh_folder
 from cohortlens.sources import store
@@ -458,8 +460,7 @@ def weighted_rate_by_community(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _top_rates(rates: DataFrame, key: str) -> DataFrame:
-    top = top_k(rates, ["kind"], [F.col("rate").desc(), F.col(key).asc()], TOP_RATES)
-    return top.select("kind", F.col("rank").cast("int").alias("rank"), key, "rate", "hits", "tokens")
+    return top_per_kind(rates, key, "rate", TOP_RATES, ["rate", "hits", "tokens"])
 
 
 def top_lexicon_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,10 +472,7 @@ def top_lexicon_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _top_weighted(weighted: DataFrame, key: str) -> DataFrame:
-    top = top_k(weighted, ["kind"], [F.col("weighted").desc(), F.col(key).asc()], TOP_WEIGHTED)
-    return top.select(
-        "kind", F.col("rank").cast("int").alias("rank"), key, "weighted", "rate", "score"
-    )
+    return top_per_kind(weighted, key, "weighted", TOP_WEIGHTED, ["weighted", "rate", "score"])
 
 
 def top_weighted_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,3 +576,25 @@ def merge_dump_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "posts")
     store.merge_dumps(spark, path, ingest_post_dumps(spark, folder))
     return store.read_posts(spark, path)
+
+
+# --------------------------------------------------------------- lookalike
+
+def lookalike_features(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    rates = lexicon.lexicon_rate(s.lines, s.lexicon, "kind", "author")
+    return lookalike.author_features(s.cohort_lines, rates)
+
+
+def flagged_lookalike_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors not on the roster, ranked by their likeness to flagged ones."""
+    path = fresh_folder(spark, "lookalike-features")
+    # Fitting makes several passes; they read the written features.
+    lookalike_features(spark, folder).write.parquet(path)
+    features = spark.read.parquet(path)
+    model = lookalike.fit_lookalike(features)
+    scored = lookalike.score_authors(model, features).where(~F.col("flagged"))
+    w = Window.orderBy(F.col("score").desc(), F.col("author").asc())
+    return scored.select(
+        F.row_number().over(w).cast("bigint").alias("rank"), "author", "score"
+    )
