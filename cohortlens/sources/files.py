@@ -71,3 +71,39 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+
+
+# Raw dump lines as JSON: every field is read as text and typed afterwards
+# (a quoted epoch would silently become NULL under a numeric schema).
+JSON_DUMP_SCHEMA = (
+    "id string, author string, subreddit string, created_utc string, score string, "
+    "body string, title string, selftext string"
+)
+
+
+def read_json_dumps(spark: SparkSession, root: str, months: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Comment and submission lines from a tree of monthly JSON-lines dumps
+    (``RC_yyyy-MM`` and ``RS_yyyy-MM`` in the file paths), in the shape of the
+    ``comments`` and ``submissions`` tables.
+
+    The dump name comes from each file's path; ``months`` (``yyyy-MM``)
+    keeps only those dumps.  Post ids are base-36 text and become numbers.
+    """
+    raw = (
+        spark.read.schema(JSON_DUMP_SCHEMA)
+        .option("recursiveFileLookup", True)
+        .json(root)
+        .select("*", F.regexp_extract("_metadata.file_path", r"(R[CS]_\d{4}-\d{2})", 1).alias("dump"))
+    )
+    if months:
+        raw = raw.where(F.substring("dump", 4, 7).isin(list(months)))
+    post_id = F.conv(F.col("id"), 36, 10).cast("bigint")
+    score = F.col("score").cast("int")
+    common = ["dump", "author", "subreddit", "created_utc"]
+    comments = raw.where(F.col("dump").startswith("RC_")).select(
+        post_id.alias("comment_id"), *common, score.alias("score"), "body"
+    )
+    submissions = raw.where(F.col("dump").startswith("RS_")).select(
+        post_id.alias("submission_id"), *common, score.alias("score"), "title", "selftext"
+    )
+    return comments, submissions

@@ -50,3 +50,22 @@ def test_strict_ingest_fails_on_bad_time(spark, data_dir, out):
     assert spark.read.parquet(f"{out}/posts").count() == study.ingest_post_dumps(spark, folder).count()
     outputs.ingest(spark, folder, f"{out}/posts", f"{out}/quarantine")
     assert spark.read.parquet(f"{out}/posts").count() == study.ingest_post_dumps(spark, folder).count()
+
+
+def test_json_dumps_round_trip(spark, data_dir, out):
+    from pyspark.sql import functions as F
+
+    folder = str(data_dir / "odd")
+    comments = spark.read.parquet(f"{folder}/comments.parquet")
+    submissions = spark.read.parquet(f"{folder}/submissions.parquet")
+    for name, df, idc in (("comments", comments, "comment_id"), ("submissions", submissions, "submission_id")):
+        (df.withColumn("id", F.lower(F.conv(F.col(idc).cast("string"), 10, 36)))
+           .drop(idc).withColumn("folder", F.col("dump"))
+           .write.partitionBy("folder").json(f"{out}/{name}"))
+    back_c, back_s = files.read_json_dumps(spark, out)
+    assert sorted(map(tuple, back_c.select(*comments.columns).collect()), key=repr) == sorted(
+        map(tuple, comments.collect()), key=repr)
+    assert back_s.count() == submissions.count()
+    month = comments.first().dump[3:]
+    only, _ = files.read_json_dumps(spark, out, [month])
+    assert {r.dump for r in only.select("dump").distinct().collect()} == {f"RC_{month}"}
