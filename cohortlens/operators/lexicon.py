@@ -90,16 +90,17 @@ def vocabulary_diff(vocabulary: DataFrame, stemmed: DataFrame) -> DataFrame:
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than that.
+    """Spread rows over all cores when the input has fewer files than that.
 
-    Tokenizing and stemming are CPU-bound.  A large input already arrives in
-    many splits (one per file block), and is left as it is; a small input
-    read from a few files is redistributed so every core gets a share.
+    Tokenizing and stemming are CPU-bound.  A large input arrives in many
+    files and splits, and is left as it is; an input read from a few small
+    files (one scan task each) is redistributed so every core gets a share.
+    Only file metadata is consulted, nothing is executed.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

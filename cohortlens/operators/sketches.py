@@ -6,7 +6,8 @@
 * ``approx_quantiles`` - Spark's ``percentile_approx`` (a mergeable
   quantile summary); the result is always a sample value.
 * ``heavy_hitters`` - a Misra-Gries summary per partition and group, built
-  in Arrow batches by ``mapInPandas``.  Each summary keeps at most
+  from Arrow batches by ``mapInPandas`` (exact counts of up to a million
+  buffered rows are merged into the summary at a time).  Each summary keeps at most
   ``capacity`` counters and undercounts an item by at most (rows of the
   partition) / (capacity + 1); summed over partitions the undercount is at
   most N / (capacity + 1).  Only the summaries are shuffled, so the shuffle
@@ -41,7 +42,7 @@ def approx_quantiles(
     return per_group.select(*by, F.inline(pairs))
 
 
-def _summaries(keys: list[str], item: str, capacity: int):
+def _summaries(keys: list[str], item: str, capacity: int, flush_rows: int = 1_000_000):
     # Self-contained closure (only pandas from outside), so it ships to the
     # Python workers by value.
     def run(batches):
@@ -57,14 +58,27 @@ def _summaries(keys: list[str], item: str, capacity: int):
             return kept[kept > 0]
 
         summary = {}
+        buffered, size = [], 0
+
+        def flush():
+            rows = pandas.concat(buffered, ignore_index=True)
+            counts = rows.groupby([*keys, item], sort=False).size()
+            for key, part in counts.groupby(level=list(range(len(keys))), sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                part = part.droplevel(list(range(len(keys))))
+                merged = summary[key].add(part, fill_value=0) if key in summary else part
+                summary[key] = shrink(merged)
+
         for batch in batches:
             if batch.empty:
                 continue
-            for key, group in batch.groupby(keys, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                counts = group[item].value_counts()
-                merged = summary[key].add(counts, fill_value=0) if key in summary else counts
-                summary[key] = shrink(merged)
+            buffered.append(batch)
+            size += len(batch)
+            if size >= flush_rows:
+                flush()
+                buffered, size = [], 0
+        if buffered:
+            flush()
         for key, counts in summary.items():
             out = pandas.DataFrame({item: counts.index, "n": counts.to_numpy().astype("int64")})
             for name, v in zip(keys, key):

@@ -8,7 +8,7 @@ are the operators in ``cohortlens.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import (
@@ -594,7 +594,5 @@ def flagged_lookalike_scoring(spark: SparkSession, folder: str) -> DataFrame:
     features = spark.read.parquet(path)
     model = lookalike.fit_lookalike(features)
     scored = lookalike.score_authors(model, features).where(~F.col("flagged"))
-    w = Window.orderBy(F.col("score").desc(), F.col("author").asc())
-    return scored.select(
-        F.row_number().over(w).cast("bigint").alias("rank"), "author", "score"
-    )
+    # A distributed sort (range partitioning), not a window over all authors.
+    return scored.select("author", "score").orderBy(F.col("score").desc(), F.col("author").asc())

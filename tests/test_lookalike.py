@@ -21,5 +21,4 @@ def test_lookalike_report_ranks_only_unlisted_authors(spark, data_dir):
     out = study.flagged_lookalike_scoring(spark, folder).toPandas()
     features = study.lookalike_features(spark, folder).toPandas()
     assert set(out.author) == set(features[features.label == 0].author)
-    assert list(out["rank"]) == list(range(1, len(out) + 1))
     assert out.score.is_monotonic_decreasing and out.score.between(0, 1).all()
