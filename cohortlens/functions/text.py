@@ -8,12 +8,16 @@ expressions, so it runs inside whole-stage code generation on the executors.
 * ``whitespace_words``  - number of whitespace-separated words in a text
 
 The stemmer follows Porter's published algorithm with the two amendments of
-his own reference implementation ('bli' -> 'ble' in step 2, and the extra
+his own published implementation ('bli' -> 'ble' in step 2, and the extra
 'logi' -> 'log' rule).  It is written as one *linear* chain of
 ``regexp_replace`` calls, each using the previous result exactly once, so the
 plan stays small when the optimizer pushes filters through it (nested
 ``when`` chains grow exponentially instead).
 
+For tables of tokens, ``stem_column`` applies the same steps as separate
+projections, each behind a cheap suffix test, so a typical token runs a
+handful of regular expressions instead of the whole chain.
+
 Porter's conditions look at the "measure" of the stem, which depends on
 whether a ``y`` is a vowel or a consonant.  The chain first upper-cases every
 consonant ``y`` to ``Y``; after that the vowels are exactly ``[aeiouy]`` and

@@ -54,3 +54,31 @@ def time_keys(epoch: Column) -> dict[str, Column]:
         "key_date": F.date_format(date, "dd MM yyyy"),
         "key_ymd": F.date_format(date, "yyyy MM dd"),
     }
+
+
+def parse_time_key(key: Column, pattern: str) -> Column:
+    """Typed parts of a text key written by ``time_keys``.
+
+    ``pattern`` is one of ``'HH'``, ``'HH dd MM yyyy'``, ``'HH MM yyyy'``,
+    ``'dd MM yyyy'`` or ``'yyyy MM dd'``; the result is a struct of
+    ``clock_hour`` (int), ``date`` (date) and ``month`` (``yyyy-MM``), each
+    NULL where the key does not carry it.
+    """
+    names = pattern.split(" ")
+    parts = F.split(key, " ")
+    part = {name: parts.getItem(i) for i, name in enumerate(names)}
+    hour = part["HH"].cast("int") if "HH" in part else F.lit(None).cast("int")
+    if {"dd", "MM", "yyyy"} <= part.keys():
+        date = F.make_date(part["yyyy"].cast("int"), part["MM"].cast("int"), part["dd"].cast("int"))
+    else:
+        date = F.lit(None).cast("date")
+    if {"MM", "yyyy"} <= part.keys():
+        month = F.concat_ws("-", part["yyyy"], part["MM"])
+    else:
+        month = F.lit(None).cast("string")
+    return F.struct(hour.alias("clock_hour"), date.alias("date"), month.alias("month"))
+
+
+def series_month_label(month: Column) -> Column:
+    """``yyyy-MM`` written as the ``MM-yyyy`` label of trend series."""
+    return F.concat_ws("-", F.substring(month, 6, 2), F.substring(month, 1, 4))

@@ -23,16 +23,21 @@ COHORTS = (FLAGGED, BASELINE)
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast for a side whose row count is at most ``max_rows``.
 
     Only for inputs that are small lists by nature (roster, lexicon, stop
-    words, topics, periods): counting them is a cheap scan.  A larger side
-    is left to the planner, which shuffles both sides.
+    words, topics, periods): counting them is a cheap scan, done once per
+    distinct plan and input files in a session.  A larger side is left to
+    the planner, which shuffles both sides.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(df.inputFiles()), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def clean_roster(roster: DataFrame) -> DataFrame:

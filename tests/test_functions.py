@@ -52,7 +52,7 @@ word = st.builds(
 )
 
 
-def test_porter_matches_reference_on_generated_words(spark):
+def test_porter_matches_plain_python_on_generated_words(spark):
     rnd = random.Random(7)
     words = sorted({
         "".join(rnd.choice(SYLLABLES) for _ in range(rnd.randint(1, 6))) + rnd.choice(SUFFIXES)
@@ -65,7 +65,7 @@ def test_porter_matches_reference_on_generated_words(spark):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(word, min_size=1, max_size=40, unique=True))
-def test_porter_matches_reference_property(spark, words):
+def test_porter_matches_plain_python_property(spark, words):
     plain, staged = stems_of(spark, words)
     for w in words:
         assert plain[w] == staged[w] == porter_check.stem(w), w
@@ -173,3 +173,22 @@ def test_chi_square_vectors(spark, table, statistic, p):
     assert out.statistic == pytest.approx(statistic, abs=1e-6)
     assert out.p_value == pytest.approx(p, rel=1e-3)
     assert out.dof == 1 and out.critical == pytest.approx(3.841459, abs=1e-6)
+
+
+def test_parse_time_keys_round_trip(spark):
+    from cohortlens.functions.time import parse_time_key, series_month_label
+
+    df = spark.createDataFrame([(1456790400,), (1539392400,), (1517443199,)], "e long")
+    keys = time_keys(F.col("e"))
+    rows = df.select(
+        keys["clock_hour"].alias("h"),
+        parse_time_key(keys["key_hour_date"], "HH dd MM yyyy").alias("a"),
+        parse_time_key(keys["key_hour_month"], "HH MM yyyy").alias("b"),
+        parse_time_key(keys["key_ymd"], "yyyy MM dd").alias("c"),
+        series_month_label(F.lit("2016-03")).alias("label"),
+    ).collect()
+    first = rows[0]
+    assert (first.a.clock_hour, str(first.a.date), first.a.month) == (24, "2016-03-01", "2016-03")
+    assert (first.b.clock_hour, first.b.date, first.b.month) == (24, None, "2016-03")
+    assert str(first.c.date) == "2016-03-01" and first.label == "03-2016"
+    assert rows[2].a.clock_hour == rows[2].h == 23
