@@ -18,8 +18,12 @@ def folder(data_dir):
 
 
 def final_plan(df) -> str:
+    """The executed physical plan (the final plan of adaptive execution)."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    if "== Final Plan ==" in text:
+        text = text.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
+    return text
 
 
 @pytest.mark.parametrize("name", ["posts_by_author", "lexicon_rate_by_cohort", "posts_by_hour", "cohort_totals"])
@@ -43,9 +47,9 @@ def _indent(line: str) -> int:
 @pytest.mark.parametrize("name", ["term_frequency", "lexicon_rate_by_community", "term_trend"])
 def test_stems_are_computed_after_token_aggregation(spark, folder, name):
     lines = final_plan(getattr(study, name)(spark, folder)).splitlines()
-    # Every operator evaluating the stemming chain (regexes with the '#'
-    # step marker) has a hash aggregation of tokens below it.
-    stemming = [i for i, l in enumerate(lines) if "regexp_replace" in l and "#" in l and _indent(l) > 0]
+    # Every operator evaluating a stemming step has a hash aggregation of
+    # tokens below it.
+    stemming = [i for i, l in enumerate(lines) if "regexp_replace(_stem_work" in l]
     assert stemming
     for i in stemming:
         below = []
