@@ -134,9 +134,17 @@ def hit_tokens(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     return vocab.join(stems, on="stem", how="left_semi").select("token")
 
 
-def lexicon_rate(lines: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:
-    """``hits``, ``tokens`` and ``rate`` per ``keys`` (keys with a token only)."""
-    hits = F.broadcast(hit_tokens(lines, lexicon).withColumn("_hit", F.lit(1)))
+def lexicon_rate(
+    lines: DataFrame, lexicon: DataFrame, *keys: str, vocabulary_lines: DataFrame | None = None
+) -> DataFrame:
+    """``hits``, ``tokens`` and ``rate`` per ``keys`` (keys with a token only).
+
+    ``vocabulary_lines`` (default ``lines``) are the lines whose distinct
+    tokens are stemmed to find the hit tokens; pass the plain dump lines when
+    ``lines`` carries extra joined columns such as the cohort.
+    """
+    source = lines if vocabulary_lines is None else vocabulary_lines
+    hits = F.broadcast(hit_tokens(source, lexicon).withColumn("_hit", F.lit(1)))
     occurrences = explode_tokens(field_tokens(lines, *keys), *keys)
     probed = occurrences.join(hits, on="token", how="left")
     counts = probed.groupBy(*keys).agg(

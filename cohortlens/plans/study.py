@@ -415,7 +415,9 @@ def lexicon_rate_by_author(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rates = lexicon.lexicon_rate(s.cohort_lines, s.lexicon, "kind", "cohort")
+    rates = lexicon.lexicon_rate(
+        s.cohort_lines, s.lexicon, "kind", "cohort", vocabulary_lines=s.lines
+    )
     return rates.withColumn("pct", F.lit(100.0) * F.col("rate"))
 
 
