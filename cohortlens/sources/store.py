@@ -32,6 +32,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
@@ -59,11 +60,13 @@ POST_SCHEMA = StructType([
 _VALUES = [c for c in POST_COLUMNS if c not in KEY]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored rows, or None while the table holds no data file."""
+    try:
+        stored = spark.read.schema(POST_SCHEMA).parquet(path)
+    except AnalysisException:
+        return None
+    return stored if stored.inputFiles() else None
 
 
 def latest_per_key(posts: DataFrame) -> DataFrame:
@@ -78,22 +81,21 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merged_months(spark: SparkSession, path: str) -> set[str]:
-    log = f"{path}/{LOG}"
-    if not _exists(spark, log):
+    try:
+        log = spark.read.schema("month string").parquet(f"{path}/{LOG}")
+    except AnalysisException:
         return set()
-    return {r.month for r in spark.read.parquet(log).collect()}
+    return {r.month for r in log.collect()}
 
 
 def merge_into(spark: SparkSession, path: str, accepted: DataFrame) -> None:
     """Upsert accepted posts (``POST_COLUMNS``) into the table at ``path``."""
     candidates = latest_per_key(accepted.select(*POST_COLUMNS))
     writer_cols = [f.name for f in POST_SCHEMA.fields]
-    if not _exists(spark, path) or not any(
-        not name.startswith(("_", ".")) for name in _list(spark, path)
-    ):
+    stored = _stored(spark, path)
+    if stored is None:
         out = candidates
     else:
-        stored = spark.read.schema(POST_SCHEMA).parquet(path)
         keys = candidates.select(*KEY)
         touched = (
             stored.join(keys, on=KEY, how="left_semi").select(*PARTITIONS)
@@ -112,13 +114,6 @@ def merge_into(spark: SparkSession, path: str, accepted: DataFrame) -> None:
     )
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
-
-
 def merge_dumps(spark: SparkSession, path: str, accepted: DataFrame) -> list[str]:
     """Merge the accepted lines dump month by dump month, oldest first,
     skipping months already merged; returns the months merged now."""
