@@ -72,6 +72,7 @@ def test_porter_matches_plain_python_property(spark, words):
 
 
 def test_tokens_unicode(spark):
+    # Made-up text mixing scripts, accents, a ligature and a zero-width space.
     text = "The IDIOTS, don't! ΣΟΦΟΣ 東京 été x" + "a" * 256 + " ok2 ﬁne​z"
     row = spark.createDataFrame([(text,)], "t string").select(tokens(F.col("t")).alias("k")).first()
     # Combining accents (Mn) split tokens; a 256-letter run is dropped.
@@ -104,6 +105,7 @@ def test_time_keys(spark):
 
 
 def test_clean_roster(spark):
+    # Made-up account names.
     lines = ["u/ann", "u/Ann ", "ann\r", " u/bob\t", "u/", "", "U/carl", "u/u/dan", "u/ann"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = sorted(r.author for r in clean_roster(df).collect())
