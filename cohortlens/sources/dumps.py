@@ -49,7 +49,7 @@ def _common(df: DataFrame, kind: str, id_col: str) -> DataFrame:
         F.coalesce(F.col("subreddit"), F.lit("")).alias("community"),
         F.col("created_utc").cast("string").alias("raw_created_utc"),
         F.col("score").cast("int").alias("score"),
-        *[c for c in _text_columns(df)],
+        *_text_columns(df),
     )
 
 

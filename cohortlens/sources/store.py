@@ -104,9 +104,10 @@ def merge_into(spark: SparkSession, path: str, accepted: DataFrame) -> None:
         )
         scope = stored.join(F.broadcast(touched), on=PARTITIONS, how="left_semi")
         out = latest_per_key(scope.select(*POST_COLUMNS).unionByName(candidates))
+    # No repartition by (kind, month) before the write: that would send a
+    # whole dump month to one task.  The rows are already spread by post id.
     (
         out.select(*writer_cols)
-        .repartition(*PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
