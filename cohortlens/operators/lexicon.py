@@ -22,6 +22,8 @@ the broadcast set and aggregates per key with map-side combining.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,18 +91,31 @@ def vocabulary_diff(vocabulary: DataFrame, stemmed: DataFrame) -> DataFrame:
     )
 
 
+def _scan_splits(spark, files: list[str]) -> int | None:
+    """Number of scan tasks Spark plans for these Parquet files (footers and
+    file sizes only; nothing is executed), or None for other formats."""
+    try:
+        return sum(spark.read.parquet(f).rdd.getNumPartitions() for f in files)
+    except (AnalysisException, Py4JJavaError):
+        return None
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer files than that.
+    """Spread rows over all cores when the input is scanned by fewer tasks.
 
-    Tokenizing and stemming are CPU-bound.  A large input arrives in many
-    files and splits, and is left as it is; an input read from a few small
-    files (one scan task each) is redistributed so every core gets a share.
-    Only file metadata is consulted, nothing is executed.
+    Tokenizing and stemming are CPU-bound.  A large input is scanned by many
+    tasks (one per file block) and is left as it is; an input read from a
+    few small files (one scan task each) is redistributed so every core gets
+    a share.  Only file metadata is consulted.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    files = df.inputFiles()
+    if len(files) >= cores:
+        return df
+    splits = _scan_splits(df.sparkSession, files)
+    if splits is not None and splits < cores:
         return df.repartition(cores)
     return df
 
