@@ -221,51 +221,73 @@ def chi_square_2x2(observed: DataFrame, row: str, col: str, prob: float = 0.95)
     """Chi-square test of independence on a complete table of cells.
 
     ``observed`` has one row per cell (``row``, ``col``, ``observed``), all
-    cells present.  With one degree of freedom (a 2x2 table) Yates'
-    continuity correction is applied.  The p-value and the critical value
-    come from the chi-square distribution of commons-math, which ships with
-    Spark.  Test columns are NULL when an expected count is 0.
+    cells present.  The cells of a contingency table are few, so they are
+    gathered into one array by a single aggregation and the margins,
+    expected counts and statistic are computed with array functions in one
+    projection.  With one degree of freedom (a 2x2 table) Yates' continuity
+    correction is applied.  The p-value and the critical value come from
+    commons-math, which ships with Spark.  Test columns are NULL when an
+    expected count is 0.
     """
-    rows = observed.groupBy(row).agg(F.sum("observed").alias("_r"))
-    cols = observed.groupBy(col).agg(F.sum("observed").alias("_c"))
-    total = observed.agg(F.sum("observed").alias("_t"))
-    shape = observed.agg(
-        ((F.countDistinct(row) - 1) * (F.countDistinct(col) - 1)).cast("int").alias("dof")
+    cell = F.struct(
+        F.col(row).alias("r"), F.col(col).alias("c"), F.col("observed").cast("double").alias("o")
     )
-    cells = (
-        observed.join(F.broadcast(rows), on=row)
-        .join(F.broadcast(cols), on=col)
-        .crossJoin(F.broadcast(total))
-        .crossJoin(F.broadcast(shape))
-        .withColumn("expected", F.col("_r") * F.col("_c") / F.col("_t"))
+    table = observed.agg(F.collect_list(cell).alias("cells"))
+    cells = F.col("cells")
+
+    def margin(key: str):
+        return lambda x: F.aggregate(
+            F.filter(cells, lambda y: y[key] == x[key]), F.lit(0.0), lambda acc, y: acc + y["o"]
+        )
+
+    total = F.aggregate(cells, F.lit(0.0), lambda acc, x: acc + x["o"])
+    with_expected = F.transform(
+        cells,
+        lambda x: F.struct(
+            x["r"].alias("r"), x["c"].alias("c"), x["o"].alias("o"),
+            (margin("r")(x) * margin("c")(x) / total).alias("e"),
+        ),
     )
-    diff = F.abs(F.col("observed") - F.col("expected"))
-    corrected = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    term = corrected * corrected / F.col("expected")
-    test = cells.agg(
-        F.sum(term).alias("statistic"),
-        F.min("expected").alias("_min_expected"),
-        F.first("dof").alias("dof"),
-    )
-    stat = F.col("statistic")
+    def levels(key: str):
+        return F.size(F.array_distinct(F.transform(cells, lambda x: x[key])))
+
+    dof = ((levels("r") - 1) * (levels("c") - 1)).cast("int")
+    table = table.select(with_expected.alias("cells"), dof.alias("dof"))
+
+    def term(x):
+        diff = F.abs(x["o"] - x["e"])
+        corrected = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
+        return corrected * corrected / x["e"]
+
+    stat = F.aggregate(F.col("cells"), F.lit(0.0), lambda acc, x: acc + term(x))
+    valid = F.array_min(F.transform(F.col("cells"), lambda x: x["e"])) > 0
+    table = table.select("cells", "dof", F.when(valid, stat).alias("statistic"))
     p_value = F.reflect(
         F.lit("org.apache.commons.math3.special.Gamma"),
         F.lit("regularizedGammaQ"),
         F.col("dof").cast("double") / 2,
-        stat / 2,
+        F.col("statistic") / 2,
     ).cast("double")
     # 0.95 quantile of chi-square with one degree of freedom: 2 * erfinv(p)^2.
     erfinv = F.reflect(
         F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfInv"), F.lit(float(prob))
     ).cast("double")
     critical = F.when(F.col("dof") == 1, F.lit(2.0) * erfinv * erfinv)
-    valid = F.col("_min_expected") > 0
-    test = test.select(
-        F.when(valid, stat).alias("statistic"),
-        F.col("dof").cast("int").alias("dof"),
-        F.when(valid, p_value).alias("p_value"),
-        F.when(valid, critical).alias("critical"),
-    ).withColumn("reject", F.col("statistic") > F.col("critical"))
-    return cells.select(row, col, F.col("observed").cast("bigint").alias("observed"), "expected").crossJoin(
-        F.broadcast(test)
+    tested = table.select(
+        F.explode("cells").alias("cell"),
+        "statistic",
+        "dof",
+        F.when(F.col("statistic").isNotNull(), p_value).alias("p_value"),
+        F.when(F.col("statistic").isNotNull(), critical).alias("critical"),
+    )
+    return tested.select(
+        F.col("cell.r").alias(row),
+        F.col("cell.c").alias(col),
+        F.col("cell.o").cast("bigint").alias("observed"),
+        F.col("cell.e").alias("expected"),
+        "statistic",
+        "dof",
+        "p_value",
+        "critical",
+        (F.col("statistic") > F.col("critical")).alias("reject"),
     )
