@@ -18,9 +18,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortlens.sources.tables import read_table
 
@@ -100,22 +102,25 @@ def pack_documents(
         raise ValueError("longest must be a power of two")
     end = np.array([end_id], "<u4").tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_for(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode(batch["text"].tolist()), strict=True):
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, ids in zip(doc_ids, tokenizer.encode(texts), strict=True):
                 ids += end
                 start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
                     start += length
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types, strict=True)], schema)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    out = StructType([docs.schema["doc_id"], *StructType.fromDDL("start long, length long, ids binary, doc_tokens long")])
+    schema = to_arrow_schema(out)
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .mapInPandas(pieces, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long")
+        .mapInArrow(pieces, out)
         .withColumn("sequence_id", F.monotonically_increasing_id())
     )
 
