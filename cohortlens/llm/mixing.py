@@ -176,6 +176,16 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
 
 
+def mixed_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows that the mix takes, each as often as it does, by the result of ``mix_sources``."""
+    taken = saved(
+        mix.where("copies > 0").select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("copies").alias("_copies")),
+        "mixed-documents",
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
+    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Size, source target and words taken for every document of the corpus."""
     return mix_sources(read_table(spark, folder, "documents")).select(

@@ -29,6 +29,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Agreeing registers from which two candidates are verified: four standard
 #: deviations below what the least similarity leads to expect.
 LEAST_AGREEING = int(REGISTERS * LEAST_SIMILARITY - 4 * (REGISTERS * LEAST_SIMILARITY * (1 - LEAST_SIMILARITY)) ** 0.5)
+#: Texts that are signed at once.
+TEXTS = 400
 MIX, STEP = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 #: Whether each character of the basic plane belongs to a word; all beyond it do.
 IN_WORD = np.array([chr(i).isalnum() for i in range(1 << 16)] + [True])
@@ -69,26 +71,31 @@ def stretches(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(scrambled(joined), return_counts=True)
 
 
-def signature(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The stretch that arrives first at each register."""
-    first, winner = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, np.uint64)
-    state, weight, time = own, 1 + np.log(counts), np.zeros(len(own))
+def signatures(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each text, the stretch that arrives first at each register."""
+    first = np.full(len(texts) * REGISTERS, np.inf)
+    winner = np.zeros(len(first), np.uint64)
+    own = np.concatenate([stretch for stretch, _ in texts])
+    weight = 1 + np.log(np.concatenate([counts for _, counts in texts]))
+    row = np.repeat(np.arange(len(texts)), [len(stretch) for stretch, _ in texts])
+    state, time = own, np.zeros(len(own))
     while len(own):
         state = scrambled(state + STEP)
         time = time - np.log(((state >> np.uint64(12)).astype(float) + 0.5) / 2**52) / weight
-        register = (scrambled(state) % np.uint64(REGISTERS)).astype(np.int64)
+        register = row * REGISTERS + (scrambled(state) % np.uint64(REGISTERS)).astype(np.int64)
         early = np.flatnonzero(time < first[register])
         early = early[np.argsort(-time[early], kind="stable")]  # the first to arrive is written last
         first[register[early]], winner[register[early]] = time[early], own[early]
-        going = time < first.max()  # later ones can't be first anywhere
-        own, state, weight, time = own[going], state[going], weight[going], time[going]
-    return winner
+        going = time < first.reshape(-1, REGISTERS).max(axis=1)[row]  # later ones can't be first anywhere
+        own, state, weight, time, row = own[going], state[going], weight[going], time[going], row[going]
+    return winner.reshape(-1, REGISTERS)
 
 
 def bands(winners: np.ndarray) -> np.ndarray:
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in winners.reshape(BANDS, BAND_REGISTERS).T:
-        key = scrambled(key * STEP + column)
+    """For each text, one key for the registers of each band."""
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(winners), 1))
+    for i in range(BAND_REGISTERS):
+        key = scrambled(key * STEP + winners[:, i::BAND_REGISTERS])
     return key.view(np.int64)
 
 
@@ -97,17 +104,16 @@ def signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, keys, marks = [], [], []
-            for text in batch["text"]:
-                own, counts = stretches(text.as_py())
-                winners = signature(own, counts)
-                content.append(int(scrambled(own + STEP).sum().view(np.int64)))
-                keys.append(bands(winners).tolist())
-                marks.append(winners.astype(np.uint8).tobytes())
-            yield pa.record_batch(
-                [batch["doc_id"], batch["key"], pa.array(content, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                ["doc_id", "key", "content", "bands", "marks"],
-            )
+            for some in (batch.slice(start, TEXTS) for start in range(0, batch.num_rows, TEXTS)):
+                own = [stretches(text.as_py()) for text in some["text"]]
+                winners = signatures(own)
+                content = [int(scrambled(stretch + STEP).sum().view(np.int64)) for stretch, _ in own]
+                marks = [row.tobytes() for row in winners.astype(np.uint8)]
+                yield pa.record_batch(
+                    [some["doc_id"], some["key"], pa.array(content, pa.int64()),
+                     pa.array(list(bands(winners)), pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                    ["doc_id", "key", "content", "bands", "marks"],
+                )
 
     return docs.select("doc_id", "key", "text").mapInArrow(sign, "doc_id long, key long, content long, bands array<long>, marks binary")
 
@@ -170,9 +176,9 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     groups are compared with each other too.
 
     A null text is an empty one; texts without words match only if they are
-    equal.  Rows that share a doc_id are kept or not together; a group with null
-    ids only has a null group_id and is kept.  No rows give none; other columns
-    aren't read."""
+    equal.  Rows that share a doc_id are kept or not together; rows without one
+    are always kept, as nothing tells them apart.  No rows give none; other
+    columns aren't read."""
     doc_id = F.col("doc_id").cast("long")
     keyed = docs.select(doc_id.alias("doc_id"), "text", F.coalesce(doc_id, F.xxhash64("text")).alias("key"))
     marked = saved(signed(keyed), "signatures")
@@ -213,10 +219,15 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     leaders = saved(of_content.groupBy("root").agg(F.min("first_id").alias("group_id")), "group-leaders")
     told = saved(of_content.join(leaders, "root").select("content", "group_id"), "content-groups")
     return marked.select("doc_id", "content").join(told, "content").select(
-        "doc_id", "group_id", F.coalesce(F.col("doc_id") == F.col("group_id"), F.col("group_id").isNull()).alias("kept")
+        "doc_id", "group_id", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)).alias("kept")
     )
 
 
+def without_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of one document of each group, by the result of ``group_near_duplicates``."""
+    return docs.join(saved(groups.where("not kept").select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+
+
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one that stays."""
     return group_near_duplicates(read_table(spark, folder, "documents"))

@@ -11,10 +11,10 @@ def fold(folds: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def per_label(rows: DataFrame, label: str, most: int) -> DataFrame:
+def per_label(rows: DataFrame, label: str, most: int, by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """About ``most`` rows of each label, or all if there are fewer.
 
-    Which ones is decided by a hash of doc_id and text, not by their order."""
+    Which ones is decided by a hash of the columns ``by``, not by their order."""
     counts = rows.groupBy(label).count().select(label, (F.lit(float(most)) / F.col("count")).alias("_share"))
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    place = F.pmod(F.xxhash64(*by), F.lit(1_000_000)) / 1_000_000
     return rows.join(F.broadcast(counts), label).where(place < F.col("_share")).drop("_share")  # one row for each label
