@@ -150,18 +150,26 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
-def pairs_between_groups(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one band whose groups differ and whose signatures agree enough."""
+def closest_in_other_groups(members: DataFrame) -> DataFrame:
+    """For each text, the one of another group in its band that agrees with it most, as pairs (a, b).
+
+    Pairs that agree too little to reach the least similarity are left out."""
+
+    def closest(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        marks, groups, ids = stacked(others["marks"], np.uint8), others["grp"].to_numpy(), others["content"].to_numpy()
+        pairs = []
+        for content, group, mark in zip(own["content"], own["grp"], stacked(own["marks"], np.uint8), strict=True):
+            agreeing = np.where(groups != group, (marks == mark).sum(axis=1), 0)
+            if agreeing[best := int(agreeing.argmax())] >= LEAST_AGREEING:
+                pairs.append((min(content, ids[best]), max(content, ids[best])))
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     def compare(low: pd.DataFrame, high: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
-        if len(low) and len(high):
-            x, y = stacked(low["marks"], np.uint8), stacked(high["marks"], np.uint8)
-            ids, grp = high["content"].to_numpy(), high["grp"].to_numpy()
-            for content, own, marks in zip(low["content"], low["grp"], x, strict=True):
-                near = np.flatnonzero((grp != own) & ((y == marks).sum(axis=1) >= LEAST_AGREEING))
-                out.append(pd.DataFrame({"a": np.minimum(content, ids[near]), "b": np.maximum(content, ids[near])}))
-        return pd.concat(out)
+        if not len(low) or not len(high):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        if low["_own"].iloc[0] == high["_own"].iloc[0]:
+            return closest(low, high)
+        return pd.concat([closest(low, high), closest(high, low)])
 
     return compare_in_groups(members, "band", "content", compare, "a long, b long").distinct()
 
@@ -172,8 +180,8 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     Documents are in one group if a chain of texts links them, each sharing at
     least ``least`` of its stretches of five words with the next.  Texts with
     equal stretches are compared once.  In each band all texts are compared with
-    one of them; if that leaves several groups in a band, the texts of different
-    groups are compared with each other too.
+    one of them; if that leaves several groups in a band, their texts are compared
+    with each other too.
 
     A null text is an empty one; texts without words match only if they are
     equal.  Rows that share a doc_id are kept or not together; rows without one
@@ -190,27 +198,33 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
         in_bands.groupBy("band").agg(F.min("content").alias("hub"), F.count("*").alias("texts")).where("texts > 1"), "band-hubs"
     )
     shared = saved(in_bands.join(hubs, "band").select("band", "content", "hub"), "shared-bands")
-    candidates = saved(shared.where("content != hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
+    candidates = shared.where("content != hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct()
 
-    wanted = shared.select("content").distinct().join(contents.select("content", "key"), "content")
-    texts = keyed.join(wanted.select("key", F.col("content").alias("wanted")), "key")
+    in_some_band = saved(shared.select("content").distinct().join(contents.select("content", "key"), "content"), "banded-documents")
+    texts = keyed.join(in_some_band.select("key"), "key")
     sets = saved(stretch_sets(texts).groupBy("content").agg(F.first("own").alias("own")), "stretch-sets")
-    links = saved(verified(candidates, sets, least), "near-links")
-    found = components(links)
-
-    grouped = saved(
-        shared.join(found.toDF("content", "root"), "content", "left")
-        .select("band", "content", F.coalesce("root", "content").alias("grp")), "grouped-bands",
-    )
-    mixed = saved(
-        grouped.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("texts"))
-        .where("low != high and texts > 2").select("band"), "mixed-bands",
+    marks = saved(
+        marked.join(in_some_band, ["content", "key"]).groupBy("content").agg(F.first("marks").alias("marks")), "banded-signatures"
     )
-    one_mark = marked.select("key", "content", "marks").join(contents, ["content", "key"]).select("content", "marks").dropDuplicates(["content"])
-    members = grouped.join(mixed, "band").join(one_mark, "content").select("band", "content", "grp", "marks")
-    more = saved(pairs_between_groups(members).join(candidates.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "more-candidates")
-    links = links.unionByName(verified(more, sets, least))
+    links = saved(verified(candidates, sets, least), "near-links")
     roots = components(links)
+    while True:
+        # Bands may still hold texts of several groups.  Each text looks for the closest one
+        # outside its group, until no pair of groups is found to be linked.
+        grouped = saved(
+            shared.join(roots.toDF("content", "root"), "content", "left")
+            .select("band", "content", F.coalesce("root", "content").alias("grp")), "grouped-bands",
+        )
+        mixed = saved(
+            grouped.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("texts"))
+            .where("low != high and texts > 2").select("band"), "mixed-bands",
+        )
+        members = grouped.join(mixed, "band").join(marks, "content")
+        more = saved(verified(closest_in_other_groups(members), sets, least), "near-links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        roots = components(links)
 
     of_content = saved(
         contents.join(roots.withColumnRenamed("node", "content"), "content", "left")
