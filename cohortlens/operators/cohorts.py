@@ -5,9 +5,8 @@ with stray spaces or carriage returns, sometimes repeated).  ``clean_roster``
 turns it into a set of account names; ``label_cohort`` tags every line as
 ``flagged`` (author on the roster, case-sensitive) or ``baseline``.
 
-The roster is a short, fixed list, so the cohort lookup is a broadcast hash
-join; its row count is checked before it is broadcast (see
-``broadcast_if_small``) and a larger list falls back to a shuffle join.
+The roster is a short list, so Spark broadcasts it by its own size check; a list
+beyond ``spark.sql.autoBroadcastJoinThreshold`` is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -19,26 +18,6 @@ FLAGGED = "flagged"
 BASELINE = "baseline"
 COHORTS = (FLAGGED, BASELINE)
 
-# Lists with at most this many rows are shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for a side whose row count is at most ``max_rows``.
-
-    Only for inputs that are small lists by nature (roster, lexicon, stop
-    words, topics, periods): counting them is a cheap scan, done once per
-    distinct plan and input files in a session.  A larger side is left to
-    the planner, which shuffles both sides.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(df.inputFiles()), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
 
 def clean_roster(roster: DataFrame) -> DataFrame:
     """Distinct account names of the raw roster lines (column ``author``).
@@ -57,7 +36,7 @@ def clean_roster(roster: DataFrame) -> DataFrame:
 
 def label_cohort(lines: DataFrame, roster_names: DataFrame) -> DataFrame:
     """Add ``cohort`` to every line; a name listed twice never doubles a line."""
-    flags = broadcast_if_small(
+    flags = (
         roster_names.select("author").distinct().withColumn("_on_roster", F.lit(True))
     )
     joined = lines.join(flags, on="author", how="left")
@@ -67,11 +46,5 @@ def label_cohort(lines: DataFrame, roster_names: DataFrame) -> DataFrame:
 
 def flagged_lines(lines: DataFrame, roster_names: DataFrame) -> DataFrame:
     """Lines whose author is on the roster."""
-    names = broadcast_if_small(roster_names.select("author").distinct())
+    names = roster_names.select("author").distinct()
     return lines.join(names, on="author", how="left_semi")
-
-
-def baseline_lines(lines: DataFrame, roster_names: DataFrame) -> DataFrame:
-    """Lines whose author is not on the roster."""
-    names = broadcast_if_small(roster_names.select("author").distinct())
-    return lines.join(names, on="author", how="left_anti")

@@ -245,7 +245,7 @@ def chi_square_2x2(observed: DataFrame, row: str, col: str, prob: float = 0.95)
         cells,
         lambda x: F.struct(
             x["r"].alias("r"), x["c"].alias("c"), x["o"].alias("o"),
-            (margin("r")(x) * margin("c")(x) / total).alias("e"),
+            F.coalesce(F.try_divide(margin("r")(x) * margin("c")(x), total), F.lit(0.0)).alias("e"),
         ),
     )
     def levels(key: str):
@@ -257,7 +257,7 @@ def chi_square_2x2(observed: DataFrame, row: str, col: str, prob: float = 0.95)
     def term(x):
         diff = F.abs(x["o"] - x["e"])
         corrected = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-        return corrected * corrected / x["e"]
+        return F.try_divide(corrected * corrected, x["e"])
 
     stat = F.aggregate(F.col("cells"), F.lit(0.0), lambda acc, x: acc + term(x))
     valid = F.array_min(F.transform(F.col("cells"), lambda x: x["e"])) > 0
@@ -276,7 +276,7 @@ def chi_square_2x2(observed: DataFrame, row: str, col: str, prob: float = 0.95)
     tested = table.select(
         F.explode("cells").alias("cell"),
         "statistic",
-        "dof",
+        F.when(F.col("statistic").isNotNull(), F.col("dof")).alias("dof"),
         F.when(F.col("statistic").isNotNull(), p_value).alias("p_value"),
         F.when(F.col("statistic").isNotNull(), critical).alias("critical"),
     )

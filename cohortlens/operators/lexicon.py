@@ -22,13 +22,10 @@ the broadcast set and aggregates per key with map-side combining.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import porter_stem, stem_column, tokens
-from cohortlens.operators.cohorts import broadcast_if_small
 from cohortlens.sources.dumps import text_fields
 
 # Surrounding white space of list lines (Unicode White_Space).
@@ -91,38 +88,18 @@ def vocabulary_diff(vocabulary: DataFrame, stemmed: DataFrame) -> DataFrame:
     )
 
 
-def _scan_splits(spark, files: list[str]) -> int | None:
-    """Number of scan tasks Spark plans for these Parquet files (footers and
-    file sizes only; nothing is executed), or None for other formats."""
-    try:
-        return sum(spark.read.parquet(f).rdd.getNumPartitions() for f in files)
-    except (AnalysisException, Py4JJavaError):
-        return None
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input is scanned by fewer tasks.
-
-    Tokenizing and stemming are CPU-bound.  A large input is scanned by many
-    tasks (one per file block) and is left as it is; an input read from a
-    few small files (one scan task each) is redistributed so every core gets
-    a share.  Only file metadata is consulted.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return df
-    splits = _scan_splits(df.sparkSession, files)
-    if splits is not None and splits < cores:
-        return df.repartition(cores)
-    return df
+#: Setting with the number of tasks that texts are dealt to before they are cut
+#: into tokens.  Without it each scan task cuts what it reads, which is right for
+#: any input of many file blocks; set it for a few small files.
+TEXT_TASKS = "cohortlens.text.tasks"
 
 
 def field_tokens(lines: DataFrame, *keep: str) -> DataFrame:
     """Text fields of the lines with their token arrays (``toks``)."""
-    fields = spread_over_cores(text_fields(lines, *keep))
+    fields = text_fields(lines, *keep)
+    tasks = lines.sparkSession.conf.get(TEXT_TASKS, None)
+    if tasks and not lines.isStreaming:
+        fields = fields.repartition(int(tasks))
     return fields.select(*keep, "field", tokens(F.col("text")).alias("toks"))
 
 
@@ -144,7 +121,7 @@ def distinct_tokens(lines: DataFrame) -> DataFrame:
 
 def hit_tokens(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct tokens of the lines whose stem is a one-token lexicon stem."""
-    stems = broadcast_if_small(single_token_stems(lexicon))
+    stems = single_token_stems(lexicon)
     vocab = stem_column(distinct_tokens(lines))
     return vocab.join(stems, on="stem", how="left_semi").select("token")
 

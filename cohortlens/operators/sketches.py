@@ -5,13 +5,8 @@
   lists for small groups, and cap at 2^lg_k registers for large ones.
 * ``approx_quantiles`` - Spark's ``percentile_approx`` (a mergeable
   quantile summary); the result is always a sample value.
-* ``heavy_hitters`` - a Misra-Gries summary per partition and group, built
-  from Arrow batches by ``mapInPandas`` (exact counts of up to a million
-  buffered rows are merged into the summary at a time).  Each summary keeps at most
-  ``capacity`` counters and undercounts an item by at most (rows of the
-  partition) / (capacity + 1); summed over partitions the undercount is at
-  most N / (capacity + 1).  Only the summaries are shuffled, so the shuffle
-  is bounded by partitions x capacity per group, whatever the vocabulary.
+* ``heavy_hitters`` - Spark's ``approx_top_k`` (a frequent-items sketch per
+  task and group): only the sketches are shuffled, whatever the vocabulary.
 """
 
 from __future__ import annotations
@@ -28,7 +23,8 @@ HEAVY_HITTER_CAPACITY = 50_000
 
 def approx_distinct(df: DataFrame, by: Sequence[str], value: str, out: str, lg_k: int = HLL_LG_K):
     """Estimated number of distinct ``value`` per group, as a double."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    # The sketch ignores empty strings, so every value gets a character before it.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(value)), lg_k)
     return df.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
@@ -42,62 +38,12 @@ def approx_quantiles(
     return per_group.select(*by, F.inline(pairs))
 
 
-def _summaries(keys: list[str], item: str, capacity: int, flush_rows: int = 1_000_000):
-    # Self-contained closure (only pandas from outside), so it ships to the
-    # Python workers by value.
-    def run(batches):
-        import pandas
-
-        def shrink(counts):
-            # Misra-Gries: subtract the (capacity + 1)-th largest count from
-            # every counter and keep the positive ones.
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            kept = counts - cut
-            return kept[kept > 0]
-
-        summary = {}
-        buffered, size = [], 0
-
-        def flush():
-            rows = pandas.concat(buffered, ignore_index=True)
-            counts = rows.groupby([*keys, item], sort=False).size()
-            for key, part in counts.groupby(level=list(range(len(keys))), sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                part = part.droplevel(list(range(len(keys))))
-                merged = summary[key].add(part, fill_value=0) if key in summary else part
-                summary[key] = shrink(merged)
-
-        for batch in batches:
-            if batch.empty:
-                continue
-            buffered.append(batch)
-            size += len(batch)
-            if size >= flush_rows:
-                flush()
-                buffered, size = [], 0
-        if buffered:
-            flush()
-        for key, counts in summary.items():
-            out = pandas.DataFrame({item: counts.index, "n": counts.to_numpy().astype("int64")})
-            for name, v in zip(keys, key):
-                out[name] = v
-            yield out[[*keys, item, "n"]]
-
-    return run
-
-
 def heavy_hitters(
     df: DataFrame, by: Sequence[str], item: str, capacity: int = HEAVY_HITTER_CAPACITY
 ) -> DataFrame:
-    """Estimated counts ``n`` of the frequent ``item`` values per group.
-
-    Every item with more than N / (capacity + 1) occurrences in its group is
-    kept; estimates are never above the true count and at most
-    N / (capacity + 1) below it.
-    """
-    keys = list(by)
-    schema = ", ".join([f"{k} string" for k in keys] + [f"{item} string", "n long"])
-    partial = df.select(*keys, item).mapInPandas(_summaries(keys, item, capacity), schema)
-    return partial.groupBy(*keys, item).agg(F.sum("n").alias("n"))
+    """Estimated counts ``n`` of the frequent ``item`` values per group."""
+    top = F.expr(f"approx_top_k({item}, {capacity}, {capacity})")
+    return (
+        df.groupBy(*by).agg(top.alias("_top")).select(*by, F.inline("_top"))
+        .select(*by, F.col("item").alias(item), F.col("count").alias("n"))
+    )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.time import clock_hour, local_hour, utc_date, utc_month
 from cohortlens.operators.activity import count_lines
-from cohortlens.operators.cohorts import broadcast_if_small
 from cohortlens.operators.ranking import share_of_total
 
 GROUP = ["kind", "cohort"]
@@ -81,14 +80,14 @@ def periods_of(study_periods: DataFrame, series: str) -> DataFrame:
 
 def slice_by_date(profile: DataFrame, periods: DataFrame) -> DataFrame:
     """Rows whose ``date`` lies in a period, both ends inclusive."""
-    p = broadcast_if_small(periods)
+    p = periods
     cond = (profile["date"] >= p["start_date"]) & (profile["date"] <= p["end_date"])
     return profile.join(p, cond, "inner").drop("start_date", "end_date")
 
 
 def slice_by_month(profile: DataFrame, periods: DataFrame) -> DataFrame:
     """Rows whose ``month`` lies between the periods' first and last months."""
-    p = broadcast_if_small(
+    p = (
         periods.select(
             "period",
             F.date_format("start_date", "yyyy-MM").alias("_first"),

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import stem_column, whitespace_words
-from cohortlens.operators.cohorts import broadcast_if_small
 from cohortlens.operators.lexicon import explode_tokens, field_tokens
 from cohortlens.operators.ranking import top_k
 from cohortlens.sources.dumps import KINDS
@@ -35,7 +34,7 @@ def token_table(lines: DataFrame) -> DataFrame:
 
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:
-    return broadcast_if_small(stop_words.select(F.col("word").alias("token")).distinct())
+    return stop_words.select(F.col("word").alias("token")).distinct()
 
 
 def content_token_table(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def words_over_months(monthly: DataFrame, months: DataFrame) -> DataFrame:
     Every (kind, cohort) of ``monthly`` gets a row, 0 when none of its months
     is chosen; a month listed under two periods counts once.
     """
-    chosen = broadcast_if_small(months.select("month").distinct())
+    chosen = months.select("month").distinct()
     picked = monthly.join(chosen, on="month", how="left_semi")
     sums = picked.groupBy("kind", "cohort").agg(F.sum("words").alias("words"))
     groups = monthly.select("kind", "cohort").distinct()
@@ -129,8 +128,8 @@ def zero_filled_trend(
     spark = counts.sparkSession
     grid = (
         kinds_frame(spark)
-        .crossJoin(broadcast_if_small(months))
-        .crossJoin(broadcast_if_small(members.select(member).distinct()))
+        .crossJoin(months)
+        .crossJoin(members.select(member).distinct())
     )
     filled = grid.join(counts, on=["kind", "month", member], how="left").join(
         F.broadcast(denominators), on="kind", how="left"

@@ -92,8 +92,8 @@ def ingest(spark: SparkSession, folder: str, posts_path: str, quarantine_path: s
         first = rejected.limit(1).collect()
         if first:
             raise RejectedLines(f"rejected dump line: {first[0].asDict()}")
-    files.write_table(accepted_posts(lines), posts_path, ("kind", "month"))
-    files.write_table(rejected, quarantine_path, ("kind", "dump"))
+    files.write_dumps(accepted_posts(lines), posts_path, ("kind", "month"), lines)
+    files.write_dumps(rejected, quarantine_path, ("kind", "dump"), lines)
 
 
 def main(argv: list[str]) -> None:

@@ -339,7 +339,7 @@ def _flagged_stem_counts(s: Study, stems: DataFrame) -> DataFrame:
     occ = terms.content_tokens(s.flagged_lines, s.stop_words, "kind", "month")
     per_token = occ.groupBy("kind", "month", "token").agg(F.count(F.lit(1)).alias("n"))
     per_stem = terms.stem_counts(per_token, ["kind", "month"])
-    chosen = cohorts.broadcast_if_small(stems.select(F.col("member").alias("stem")).distinct())
+    chosen = stems.select(F.col("member").alias("stem")).distinct()
     return per_stem.join(chosen, on="stem", how="left_semi")
 
 
@@ -355,7 +355,7 @@ def term_trend(spark: SparkSession, folder: str) -> DataFrame:
 def topic_trend(spark: SparkSession, folder: str) -> DataFrame:
     s, members, months = _trend_inputs(spark, folder, "stem")
     stem_counts = _flagged_stem_counts(s, members)
-    topics = cohorts.broadcast_if_small(
+    topics = (
         members.select("topic", F.col("member").alias("stem")).distinct()
     )
     counts = stem_counts.join(topics, on="stem").groupBy("kind", "month", "topic").agg(
@@ -367,14 +367,14 @@ def topic_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flagged_line_totals(s: Study, months: DataFrame) -> DataFrame:
-    chosen = cohorts.broadcast_if_small(months.select("month").distinct())
+    chosen = months.select("month").distinct()
     in_trend = s.flagged_lines.join(chosen, on="month", how="left_semi")
     return in_trend.groupBy("kind").agg(F.count(F.lit(1)).alias("total"))
 
 
 def community_trend(spark: SparkSession, folder: str) -> DataFrame:
     s, members, months = _trend_inputs(spark, folder, "community")
-    chosen = cohorts.broadcast_if_small(
+    chosen = (
         members.select(F.col("member").alias("community")).distinct()
     )
     flagged = s.flagged_lines.join(chosen, on="community", how="left_semi")
@@ -386,7 +386,7 @@ def community_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_group_trend(spark: SparkSession, folder: str) -> DataFrame:
     s, members, months = _trend_inputs(spark, folder, "community")
-    groups = cohorts.broadcast_if_small(
+    groups = (
         members.select("topic", F.col("member").alias("community")).distinct()
     )
     per_community = activity.count_lines(

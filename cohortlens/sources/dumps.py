@@ -19,7 +19,7 @@ COMMENT = "comment"
 SUBMISSION = "submission"
 KINDS = (COMMENT, SUBMISSION)
 
-VALID_EPOCH_PATTERN = r"^[0-9]{1,12}$"
+VALID_EPOCH_PATTERN = r"\A[0-9]{1,12}\z"
 
 LINE_COLUMNS = [
     "kind", "post_id", "dump", "month", "author", "community",

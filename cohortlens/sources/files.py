@@ -7,8 +7,7 @@
   (``read_vocabulary_csv``)
 
 Writers split output into one folder per value of ``partition_by`` (for
-example one metric file per kind and cohort) and replace earlier output of
-the partitions they write.  Sorted lists are written from a range-partitioned
+example one metric file per kind and cohort) and replace earlier output.  Sorted lists are written from a range-partitioned
 sort, so reading the part files in name order gives the sorted list without
 funnelling it through one task.
 """
@@ -48,15 +47,14 @@ def write_tsv(
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
 ) -> None:
-    """Write ``columns`` as headerless tab-separated lines, replacing the
-    partitions written (all output when there are no partitions)."""
+    """Write ``columns`` as headerless tab-separated lines, replacing all earlier output."""
     out = df.select(*partition_by, *order_by, _tsv_line(columns))
     if order_by:
         out = out.orderBy(*order_by)
     out = out.select(*partition_by, "value")
     writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.text(path)
 
 
@@ -65,12 +63,17 @@ def write_lines(df: DataFrame, column: str, path: str, order_by: Sequence[str] =
     write_tsv(df, path, [column], order_by=order_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Parquet, replacing the partitions written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+def write_dumps(df: DataFrame, path: str, partition_by: Sequence[str], dumps: DataFrame) -> None:
+    """Parquet by dump, replacing what was stored of every dump in ``dumps``.
+
+    ``dumps`` has the columns ``partition_by``.  Dumps without rows in ``df`` get
+    an empty part, as Spark leaves partitions alone that receive no rows."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    keys = list(partition_by)
+    bare = dumps.select(keys).distinct().join(df.select(keys).distinct(), keys, "left_anti")
+    for row in bare.where(" and ".join(f"{k} != ''" for k in keys)).collect():  # one row for each dump
+        folder = "/".join(f"{k}={row[k]}" for k in keys)
+        df.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 # Raw dump lines as JSON: every field is read as text and typed afterwards

@@ -26,18 +26,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions.text import stem_column
 from cohortlens.operators import cohorts, temporal
-from cohortlens.operators.cohorts import broadcast_if_small
 from cohortlens.operators.lexicon import explode_tokens, field_tokens, single_token_stems
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
 
 
+OLDEST_FILE = "36500d"
+
+
 def dump_stream(spark: SparkSession, files: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """Stream of the rows of Parquet files matching ``files``.
 
     ``like`` is any DataFrame with the dump's schema (file streams need it
-    up front).
+    up front).  Files are read however old they are: copied dumps often keep
+    their old times.
     """
-    reader = spark.readStream.schema(like.schema)
+    reader = spark.readStream.schema(like.schema).option("maxFileAge", OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(files)
@@ -125,7 +128,7 @@ def start_lexicon_rate(
     """
     keys = ["kind", "community"]
     occ = explode_tokens(field_tokens(lines, *keys), *keys)
-    stems = broadcast_if_small(single_token_stems(lexicon).withColumn("_hit", F.lit(1)))
+    stems = single_token_stems(lexicon).withColumn("_hit", F.lit(1))
     probed = stem_column(occ).join(stems, on="stem", how="left")
     counts = probed.groupBy(*keys).agg(
         F.count("_hit").alias("hits"), F.count(F.lit(1)).alias("tokens")

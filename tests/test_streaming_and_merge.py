@@ -1,5 +1,7 @@
 """Streaming jobs with arriving files and restarts, and the dump merge."""
 
+import os
+import time
 import uuid
 from pathlib import Path
 
@@ -26,12 +28,16 @@ def workdir(spark):
 
 
 def land_by_month(spark, folder, landing: Path, name: str, months) -> None:
-    """Write the table's lines of the given dump months as one file each."""
+    """Write the table's lines of the given dump months as one file each.
+
+    Files that land later carry older times, as copied dumps do."""
     table = pq.read_table(f"{folder}/{name}.parquet")
     (landing / name).mkdir(parents=True, exist_ok=True)
     for month in months:
         part = table.filter(pc.ends_with(table["dump"], month))
         pq.write_table(part, landing / name / f"{month}.parquet")
+        age = 30 * 86_400 * len(list((landing / name).iterdir()))
+        os.utime(landing / name / f"{month}.parquet", (time.time() - age,) * 2)
 
 
 def months_of(folder):
@@ -64,6 +70,24 @@ def test_ingest_stream_survives_restarts(spark, odd, workdir):
     assert_same_rows(study.quarantine_bad_posts(spark, odd).toPandas(), quarantine.toPandas(), "quarantine")
 
 
+def test_rate_stream_survives_restarts(spark, odd, workdir):
+    months = months_of(odd)
+    like_c, like_s = read_table(spark, odd, "comments"), read_table(spark, odd, "submissions")
+    for batch in (months[:10], months[10:]):
+        land_by_month(spark, odd, workdir / "landing", "comments", batch)
+        land_by_month(spark, odd, workdir / "landing", "submissions", batch)
+        lines = dumps.line_stream(
+            dumps.dump_stream(spark, str(workdir / "landing" / "comments"), like_c),
+            dumps.dump_stream(spark, str(workdir / "landing" / "submissions"), like_s),
+        )
+        dumps.start_lexicon_rate(
+            lines, read_table(spark, odd, "lexicon"), str(workdir / "rates"), str(workdir / "cp")
+        ).awaitTermination()
+    expected = study.lexicon_rate_by_community(spark, odd)
+    got = spark.read.parquet(str(workdir / "rates")).select(*expected.columns)
+    assert_same_rows(expected.toPandas(), got.toPandas(), "rates")
+
+
 def test_hourly_stream_survives_restarts(spark, odd, workdir):
     months = months_of(odd)
     like_c, like_s = read_table(spark, odd, "comments"), read_table(spark, odd, "submissions")
