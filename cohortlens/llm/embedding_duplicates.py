@@ -94,26 +94,39 @@ def neighbours(rows: DataFrame, cosine: float) -> DataFrame:
     )
 
 
+def smallest_reachable(linked: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids of the rows and of the columns, the smallest id that links lead to."""
+    none = np.iinfo(np.int64).max
+    while True:
+        least = np.minimum(low, np.where(linked, high[None, :], none).min(axis=1))
+        others = np.minimum(high, np.where(linked, least[:, None], none).min(axis=0))
+        if (least == low).all() and (others == high).all():
+            return low, high
+        low, high = least, others
+
+
 def exact_links(members: DataFrame, cosine: float) -> DataFrame:
-    """Compare all vectors of each group: ``vec_id``, ``links`` (copies counted) and ``root``, one linked vector."""
+    """Compare all vectors of each group: ``vec_id``, ``links`` (copies counted) and ``root``, the smallest they lead to."""
 
     def compare(low: pd.DataFrame, high: pd.DataFrame) -> pd.DataFrame:
+        if not len(low) or not len(high):
+            return pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
         a, b = (stacked(x["vector"], "<f8") for x in (low, high))
         a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
         linked = a @ b.T >= cosine
-        if same := low["_own"].iloc[0] == high["_own"].iloc[0] if len(low) and len(high) else False:
+        same = low["_own"].iloc[0] == high["_own"].iloc[0]
+        if same:
             np.fill_diagonal(linked, False)
+        reached = smallest_reachable(linked, low["vec_id"].to_numpy(), high["vec_id"].to_numpy())
+        sides = ((low, high, linked, reached[0]), (high, low, linked.T, reached[1]))
         out = []
-        for own, other, table in ((low, high, linked), (high, low, linked.T))[: 1 if same else 2]:
-            if len(own) and len(other):
-                rows = np.flatnonzero(table.any(axis=1))
-                ids = other["vec_id"].to_numpy()
-                nearest = np.where(table[rows], ids[None, :], np.iinfo(np.int64).max).min(axis=1)
-                out.append(pd.DataFrame({
-                    "vec_id": own["vec_id"].to_numpy()[rows],
-                    "links": (table[rows] @ other["copies"].to_numpy()).astype(np.int64), "root": nearest,
-                }))
-        return pd.concat(out) if out else pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
+        for own, other, table, least in sides[: 1 if same else 2]:
+            rows = np.flatnonzero(table.any(axis=1))
+            out.append(pd.DataFrame({
+                "vec_id": own["vec_id"].to_numpy()[rows],
+                "links": (table[rows] @ other["copies"].to_numpy()).astype(np.int64), "root": least[rows],
+            }))
+        return pd.concat(out)
 
     return compare_in_groups(members, "grp", "vec_id", compare, "vec_id long, links long, root long")
 
