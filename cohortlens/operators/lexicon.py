@@ -10,14 +10,15 @@ one-token lexicon entry.  Rates are pooled over tokens, not averaged over
 posts.
 
 How the corpus is scanned: stemming is a long chain of regular expressions,
-so it is applied to each *distinct* token once, never to every occurrence.
-``hit_tokens`` finds the surface tokens of the corpus whose stem is in the
-lexicon (distinct tokens, partially aggregated per partition, stemmed, then
-semi-joined with the lexicon stems).  That set is small by construction: it
-holds at most the lexicon's stems times the finite number of suffix forms
-Porter's rules map onto one stem, independent of corpus size, so it is
-broadcast.  The rate itself is then one pass that explodes tokens, probes
-the broadcast set and aggregates per key with map-side combining.
+so it is applied to counted tokens, never to every occurrence.
+
+* ``lexicon_rate`` counts tokens per key, stems the counted tokens and sums
+  them: one scan of the text.  It suits keys that share their vocabulary, such
+  as cohorts, months and communities.
+* Authors are so many that such counts would be almost as long as the text.
+  ``hit_tokens`` finds the tokens of the corpus whose stem is in the lexicon
+  once; ``probed_counts`` then looks every token up in that short list and
+  aggregates per author with map-side combining.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import porter_stem, stem_column, tokens
+from cohortlens.session import saved
 from cohortlens.sources.dumps import text_fields
 
 # Surrounding white space of list lines (Unicode White_Space).
@@ -121,30 +123,48 @@ def distinct_tokens(lines: DataFrame) -> DataFrame:
 
 def hit_tokens(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct tokens of the lines whose stem is a one-token lexicon stem."""
-    stems = single_token_stems(lexicon)
-    vocab = stem_column(distinct_tokens(lines))
-    return vocab.join(stems, on="stem", how="left_semi").select("token")
+    return stems_in_lexicon(distinct_tokens(lines), lexicon)
 
 
-def lexicon_rate(
-    lines: DataFrame, lexicon: DataFrame, *keys: str, vocabulary_lines: DataFrame | None = None
-) -> DataFrame:
-    """``hits``, ``tokens`` and ``rate`` per ``keys`` (keys with a token only).
+def stems_in_lexicon(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Those of the distinct tokens whose stem is a one-token lexicon stem."""
+    return stem_column(distinct).join(single_token_stems(lexicon), on="stem", how="left_semi").select("token")
 
-    ``vocabulary_lines`` (default ``lines``) are the lines whose distinct
-    tokens are stemmed to find the hit tokens; pass the plain dump lines when
-    ``lines`` carries extra joined columns such as the cohort.
-    """
-    source = lines if vocabulary_lines is None else vocabulary_lines
-    hits = F.broadcast(hit_tokens(source, lexicon).withColumn("_hit", F.lit(1)))
-    occurrences = explode_tokens(field_tokens(lines, *keys), *keys)
-    probed = occurrences.join(hits, on="token", how="left")
-    counts = probed.groupBy(*keys).agg(
-        F.count("_hit").alias("hits"), F.count(F.lit(1)).alias("tokens")
-    )
+
+def with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rate", F.col("hits") / F.col("tokens"))
 
 
+def token_counts(lines: DataFrame, *keys: str) -> DataFrame:
+    """Occurrences ``n`` of every token per ``keys``."""
+    return explode_tokens(field_tokens(lines, *keys), *keys).groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def lexicon_rate(lines: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:
+    """``hits``, ``tokens`` and ``rate`` per ``keys`` (keys with a token only)."""
+    stems = single_token_stems(lexicon).withColumn("_hit", F.lit(True))
+    counts = stem_column(token_counts(lines, *keys)).groupBy(*keys, "stem").agg(F.sum("n").alias("n"))
+    probed = counts.join(stems, on="stem", how="left")
+    hits = F.coalesce(F.sum(F.when(F.col("_hit"), F.col("n"))), F.lit(0))
+    return with_rate(probed.groupBy(*keys).agg(hits.alias("hits"), F.sum("n").alias("tokens")))
+
+
+def probed_counts(lines: DataFrame, hits: DataFrame, *keys: str) -> DataFrame:
+    """``hits`` and ``tokens`` per ``keys``, by the result of ``hit_tokens``.
+
+    Give ``hits`` as a written table: Spark then knows its size and broadcasts
+    it only if it is small."""
+    occurrences = explode_tokens(field_tokens(lines, *keys), *keys)
+    probed = occurrences.join(hits.withColumn("_hit", F.lit(1)), on="token", how="left")
+    return probed.groupBy(*keys).agg(F.count("_hit").alias("hits"), F.count(F.lit(1)).alias("tokens"))
+
+
+def author_lexicon_rate(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``hits``, ``tokens`` and ``rate`` per kind and author."""
+    hits = saved(hit_tokens(lines, lexicon), "hit-tokens")
+    return with_rate(probed_counts(lines, hits, "kind", "author"))
+
+
 def nonzero_rates(rates: DataFrame) -> DataFrame:
     return rates.where(F.col("rate") > 0)
 

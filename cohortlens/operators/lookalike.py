@@ -13,8 +13,8 @@ Per author, one row of behaviour features built from grouped aggregations:
 A logistic regression (``pyspark.ml``, standardized features) learns the
 roster label, with flagged authors up-weighted to balance the classes; every
 author then gets ``score`` = the model's probability of being flagged.  The
-community join is a shuffle join on community (skewed communities are split
-by adaptive execution); everything else is keyed by author.
+community totals are joined to the authors' visits; everything else is keyed by
+author.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import utc_hour
-from cohortlens.operators.cohorts import FLAGGED
+from cohortlens.session import saved
 from cohortlens.sources.dumps import COMMENT, SUBMISSION, is_valid_time
 
 HOUR_BLOCKS = 6
@@ -37,13 +37,17 @@ def _signed_log(c: F.Column) -> F.Column:
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def author_features(cohort_lines: DataFrame, author_rates: DataFrame) -> DataFrame:
-    """One row per author: ``label`` (1.0 flagged) and numeric features."""
+FEATURES = [
+    "log_comments", "log_submissions", "submission_share", "mean_score", "log_communities",
+    *[f"hours_{b}" for b in range(HOUR_BLOCKS)], "lexicon_rate", "flagged_company",
+]
+
+
+def author_behaviour(lines: DataFrame, author_rates: DataFrame) -> DataFrame:
+    """One row per author: all features that don't depend on the roster."""
     epoch = F.when(is_valid_time(F.col("raw_created_utc")), F.col("raw_created_utc").cast("bigint"))
     block = F.floor(utc_hour(epoch) / (24 // HOUR_BLOCKS))
-    base = cohort_lines.select("author", "cohort", "kind", "community", "score", block.alias("block"))
-    volume = base.groupBy("author").agg(
-        F.max((F.col("cohort") == FLAGGED).cast("double")).alias("label"),
+    volume = lines.select("author", "kind", "community", "score", block.alias("block")).groupBy("author").agg(
         F.log1p(F.count_if(F.col("kind") == COMMENT)).alias("log_comments"),
         F.log1p(F.count_if(F.col("kind") == SUBMISSION)).alias("log_submissions"),
         (F.count_if(F.col("kind") == SUBMISSION) / F.count(F.lit(1))).alias("submission_share"),
@@ -57,32 +61,37 @@ def author_features(cohort_lines: DataFrame, author_rates: DataFrame) -> DataFra
     language = author_rates.groupBy("author").agg(
         (F.sum("hits") / F.sum("tokens")).alias("lexicon_rate")
     )
-    pairs = base.groupBy("author", "community").agg(
-        F.count(F.lit(1)).alias("n"), F.max((F.col("cohort") == FLAGGED).cast("long")).alias("own_flag")
-    )
-    communities = pairs.groupBy("community").agg(
-        F.sum("n").alias("total"), F.sum(F.col("n") * F.col("own_flag")).alias("flagged")
+    return volume.join(language, "author", "left").fillna(0.0, ["lexicon_rate"])
+
+
+def community_visits(lines: DataFrame) -> DataFrame:
+    """Lines ``n`` of each author in each community."""
+    return lines.groupBy("author", "community").agg(F.count(F.lit(1)).alias("n"))
+
+
+def author_features(behaviour: DataFrame, visits: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per author: ``label`` (1.0 if on the roster) and ``FEATURES``.
+
+    Totals of communities are written first.  So Spark knows their size, and
+    joins them by broadcast or splits the largest communities."""
+    listed = roster.select("author").distinct().withColumn("_listed", F.lit(1))
+    flag = F.coalesce(F.col("_listed"), F.lit(0))
+    flagged_visits = visits.join(listed, "author", "left").select("*", (F.col("n") * flag).alias("own"))
+    communities = saved(
+        flagged_visits.groupBy("community").agg(F.sum("n").alias("total"), F.sum("own").alias("flagged")), "community-totals"
     )
-    others = pairs.join(communities, on="community")
-    other_total = F.col("total") - F.col("n")
-    other_flagged = F.col("flagged") - F.col("n") * F.col("own_flag")
-    share = F.when(other_total > 0, other_flagged / other_total).otherwise(F.lit(0.0))
-    company = others.groupBy("author").agg(
+    others = F.col("total") - F.col("n")
+    share = F.when(others > 0, (F.col("flagged") - F.col("own")) / others).otherwise(F.lit(0.0))
+    company = flagged_visits.join(communities, "community").groupBy("author").agg(
         (F.sum(F.col("n") * share) / F.sum("n")).alias("flagged_company")
     )
     return (
-        volume.join(language, "author", "left")
-        .join(company, "author", "left")
-        .fillna(0.0, ["lexicon_rate", "flagged_company"])
+        behaviour.join(company, "author", "left").join(listed, "author", "left")
+        .fillna(0.0, ["flagged_company"])
+        .select("author", flag.cast("double").alias("label"), *FEATURES)
     )
 
 
-FEATURES = [
-    "log_comments", "log_submissions", "submission_share", "mean_score", "log_communities",
-    *[f"hours_{b}" for b in range(HOUR_BLOCKS)], "lexicon_rate", "flagged_company",
-]
-
-
 def fit_lookalike(features: DataFrame, max_iter: int = 50):
     """Fit the standardized logistic regression on ``label``."""
     counts = features.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("all")).first()

@@ -61,6 +61,11 @@ def stem_counts(token_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stemmed.groupBy(*keys, "stem").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def content_stem_counts(token_counts: DataFrame, stop_words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-stem counts without stop words, from counts of all tokens."""
+    return stem_counts(token_counts.join(_stop_list(stop_words), on="token", how="left_anti"), keys)
+
+
 def term_frequency(lines: DataFrame, stop_words: DataFrame, *keys: str) -> DataFrame:
     """Occurrences of each content stem per ``keys`` (e.g. kind, cohort)."""
     occ = content_tokens(lines, stop_words, *keys)

@@ -1,8 +1,9 @@
 """The study's reports, one function per report.
 
 Every function takes a ``SparkSession`` and the folder holding the input
-tables (see ``cohortlens.sources.tables``) and returns a lazy DataFrame; the
-caller decides whether to collect, write or chain it.  The building blocks
+tables, or the tables themselves: ``cohortlens.sources.tables`` gives them for
+chosen kinds and months, or from an archive of JSON dumps.  It returns a
+DataFrame; the caller decides whether to collect, write or chain it.  The building blocks
 are the operators in ``cohortlens.operators``.
 """
 
@@ -16,7 +17,7 @@ from cohortlens.operators import (
 )
 from cohortlens.operators.ranking import top_k, top_per_kind
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
-from cohortlens.session import fresh_folder
+from cohortlens.session import fresh_folder, saved
 from cohortlens.sources import store
 from cohortlens.sources.tables import study_tables
 from cohortlens.functions.time import time_keys
@@ -410,20 +411,18 @@ def lexicon_rate_by_community(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_rate_by_author(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    return lexicon.lexicon_rate(s.lines, s.lexicon, "kind", "author")
+    return lexicon.author_lexicon_rate(s.lines, s.lexicon)
 
 
 def lexicon_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rates = lexicon.lexicon_rate(
-        s.cohort_lines, s.lexicon, "kind", "cohort", vocabulary_lines=s.lines
-    )
+    rates = lexicon.lexicon_rate(s.cohort_lines, s.lexicon, "kind", "cohort")
     return rates.withColumn("pct", F.lit(100.0) * F.col("rate"))
 
 
 def author_rates_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rates = lexicon.lexicon_rate(s.lines, s.lexicon, "kind", "author")
+    rates = lexicon.author_lexicon_rate(s.lines, s.lexicon)
     labelled = cohorts.label_cohort(rates, s.roster)
     return labelled.select(
         "kind", "cohort", "author", "rate", (F.col("rate") > 0).alias("nonzero")
@@ -449,7 +448,7 @@ def rate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_rate_by_author(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rates = lexicon.lexicon_rate(s.lines, s.lexicon, "kind", "author")
+    rates = lexicon.author_lexicon_rate(s.lines, s.lexicon)
     return lexicon.weighted_rates(rates, lexicon.scores_or_null(s.lines, "author"), "author")
 
 
@@ -575,8 +574,10 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_dump_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every dump, month by month, into a fresh posts table."""
-    path = fresh_folder(spark, "posts")
-    store.merge_dumps(spark, path, ingest_post_dumps(spark, folder))
+    accepted, path = fresh_folder(spark, "accepted-posts"), fresh_folder(spark, "posts")
+    # By month, so that the merge of a dump reads no other.
+    ingest_post_dumps(spark, folder).write.partitionBy(*store.PARTITIONS).parquet(accepted)
+    store.merge_dumps(spark, path, spark.read.schema(store.POST_SCHEMA).parquet(accepted))
     return store.read_posts(spark, path)
 
 
@@ -584,16 +585,15 @@ def merge_dump_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookalike_features(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rates = lexicon.lexicon_rate(s.lines, s.lexicon, "kind", "author")
-    return lookalike.author_features(s.cohort_lines, rates)
+    behaviour = lookalike.author_behaviour(s.lines, lexicon.author_lexicon_rate(s.lines, s.lexicon))
+    visits = saved(lookalike.community_visits(s.lines), "community-visits")
+    return lookalike.author_features(behaviour, visits, s.roster)
 
 
 def flagged_lookalike_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Authors not on the roster, ranked by their likeness to flagged ones."""
-    path = fresh_folder(spark, "lookalike-features")
     # Fitting makes several passes; they read the written features.
-    lookalike_features(spark, folder).write.parquet(path)
-    features = spark.read.parquet(path)
+    features = saved(lookalike_features(spark, folder), "lookalike-features")
     model = lookalike.fit_lookalike(features)
     scored = lookalike.score_authors(model, features).where(~F.col("flagged"))
     # A distributed sort (range partitioning), not a window over all authors.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 COMMENT = "comment"
 SUBMISSION = "submission"
 KINDS = (COMMENT, SUBMISSION)
+DUMP_PREFIX = {COMMENT: "RC", SUBMISSION: "RS"}
 
 VALID_EPOCH_PATTERN = r"\A[0-9]{1,12}\z"
 

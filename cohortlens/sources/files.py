@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.sources.dumps import DUMP_PREFIX, KINDS
+
 
 def read_metrics_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless TSV with quoting off, e.g. ``schema="key string, n bigint"``."""
@@ -79,34 +81,62 @@ def write_dumps(df: DataFrame, path: str, partition_by: Sequence[str], dumps: Da
 # Raw dump lines as JSON: every field is read as text and typed afterwards
 # (a quoted epoch would silently become NULL under a numeric schema).
 JSON_DUMP_SCHEMA = (
-    "id string, author string, subreddit string, created_utc string, score string, "
-    "body string, title string, selftext string"
+    "id: string, comment_id: string, submission_id: string, author: string, subreddit: string, created_utc: string, "
+    "score: string, body: string, title: string, selftext: string"
 )
 
 
-def read_json_dumps(spark: SparkSession, root: str, months: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Comment and submission lines from a tree of monthly JSON-lines dumps
-    (``RC_yyyy-MM`` and ``RS_yyyy-MM`` in the file paths), in the shape of the
-    ``comments`` and ``submissions`` tables.
-
-    The dump name comes from each file's path; ``months`` (``yyyy-MM``)
-    keeps only those dumps.  Post ids are base-36 text and become numbers.
-    """
-    raw = (
-        spark.read.schema(JSON_DUMP_SCHEMA)
-        .option("recursiveFileLookup", True)
-        .json(root)
-        .select("*", F.regexp_extract("_metadata.file_path", r"(R[CS]_\d{4}-\d{2})", 1).alias("dump"))
-    )
-    if months:
-        raw = raw.where(F.substring("dump", 4, 7).isin(list(months)))
-    post_id = F.conv(F.col("id"), 36, 10).cast("bigint")
-    score = F.col("score").cast("int")
-    common = ["dump", "author", "subreddit", "created_utc"]
-    comments = raw.where(F.col("dump").startswith("RC_")).select(
-        post_id.alias("comment_id"), *common, score.alias("score"), "body"
-    )
-    submissions = raw.where(F.col("dump").startswith("RS_")).select(
-        post_id.alias("submission_id"), *common, score.alias("score"), "title", "selftext"
+def json_dump_lines(
+    spark: SparkSession, root: str, months: Sequence[str] | None = None, kinds: Sequence[str] = KINDS
+) -> DataFrame:
+    """Every line of the chosen dumps: ``dump``, ``value`` (the line as it is)
+    and ``record``, its fields, or null if it isn't one JSON object.
+
+    The dump name (``RC_yyyy-MM``, ``RS_yyyy-MM``) comes from each file's path;
+    files of other dumps aren't opened."""
+    names = f"(?:{'|'.join(DUMP_PREFIX[k] for k in kinds)})_(?:{'|'.join(months) if months else '[0-9]{4}-[0-9]{2}'})"
+    dump = F.regexp_extract(F.col("_metadata.file_path"), names, 0)
+    lines = spark.read.option("recursiveFileLookup", True).text(root).select(dump.alias("dump"), "value")
+    # Read as the only element of an array, a line can't hold more after its object.
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{JSON_DUMP_SCHEMA}>>", {"mode": "PERMISSIVE"})
+    whole = F.col("value").rlike(r"(?s)\A\s*\{.*\}\s*\z") & (F.size("objects") == 1)
+    return (
+        lines.where(F.col("dump") != "")
+        .withColumn("objects", objects)
+        .select("dump", "value", F.when(whole, F.get("objects", F.lit(0))).alias("record"))
     )
+
+
+def read_json_dumps(
+    spark: SparkSession,
+    root: str,
+    months: Sequence[str] | None = None,
+    kinds: Sequence[str] = KINDS,
+    rejects: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Comment and submission lines from a tree of monthly JSON-lines dumps, in
+    the shape of the ``comments`` and ``submissions`` tables.
+
+    ``months`` (``yyyy-MM``) and ``kinds`` choose dumps.  Ids are numbers
+    (``comment_id``, ``submission_id``) or base-36 text (``id``).  A malformed
+    line stops the job that reads it; with ``rejects``, a folder, such lines are
+    written there by dump, unchanged, and left out."""
+    lines = json_dump_lines(spark, root, months, kinds)
+    malformed = F.col("record").isNull()
+    if rejects:
+        lines.where(malformed).select("dump", "value").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("dump").text(rejects)
+        good = ~malformed
+    else:
+        says = F.concat(F.lit("malformed line in dump "), F.col("dump"), F.lit(": "), F.col("value"))
+        good = F.when(malformed, F.raise_error(says)).otherwise(F.lit(True))
+    raw = lines.where(good).select("dump", "record.*")
+    common = ["dump", "author", "subreddit", "created_utc", F.expr("try_cast(score AS int)").alias("score")]
+
+    def post_id(name: str) -> F.Column:
+        return F.coalesce(F.expr(f"try_cast({name} AS bigint)"), F.conv("id", 36, 10).cast("bigint")).alias(name)
+
+    comments = raw.where(F.col("dump").startswith("RC_")).select(post_id("comment_id"), *common, "body")
+    submissions = raw.where(F.col("dump").startswith("RS_")).select(post_id("submission_id"), *common, "title", "selftext")
     return comments, submissions

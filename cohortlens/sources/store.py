@@ -1,38 +1,33 @@
 """The merged posts table: one row per (kind, post_id), latest dump wins.
 
-Layout: Parquet partitioned by ``kind`` and ``month`` (the dump month of the
-winning line), plus a progress log ``_merged`` listing the dump months
-already merged.
+Posts lie in Parquet parts by ``kind`` and ``month`` (the dump month of the
+winning line).  A part is never changed: each merge writes new versions of the
+parts it touches, then appends one row to the log, which lists the live version
+of every part and the dump months merged so far.  That row is a single file, so
+readers see the table before the merge or after it and nothing between.  A run
+that stops leaves the last logged state; the next one goes on with the first
+month not yet merged.  Earlier versions stay on disk for readers that hold them.
 
 Merging a set of accepted lines:
 
 1. Candidates: per (kind, post_id) the line of the latest dump month among
-   the new lines.  The choice is a ``max`` over a struct led by the month,
-   so it is deterministic and aggregated partially before the shuffle.
-2. Touched partitions: the candidates' partitions plus every stored
-   partition holding one of the candidate keys (a semi join on the keys).
-   Their number is bounded by kinds x dump months, so they are broadcast.
-3. The touched partitions are recomputed as the winners of (stored rows of
-   those partitions) + candidates, and written with dynamic partition
-   overwrite: untouched partitions are never read or rewritten.
+   the new lines, by a ``max`` over a struct led by the month.
+2. Touched parts: those of the candidates' months, and those that hold one of
+   their keys.  Only key columns are read for this.
+3. The touched parts are written anew as the winners of their stored rows and
+   the candidates.  All other parts stay as they are.
 
 Merging a dump twice, or several dumps in one step, gives the same table.
-``merge_dumps`` merges month by month in order and appends each month to the
-progress log after its write, so a stopped run resumes at the first month
-not yet merged (a month merged but not yet logged is merged again, which
-changes nothing).
-
-A stored partition all of whose posts reappear in later dumps would keep its
-stale rows (dynamic overwrite only replaces partitions that receive rows);
-with posts reappearing in well under 1% of cases this does not occur in
-practice, and ``read_posts`` drops such superseded rows when reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
+from collections.abc import Iterable, Sequence
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
@@ -41,7 +36,7 @@ from cohortlens.sources.dumps import POST_COLUMNS
 
 KEY = ["kind", "post_id"]
 PARTITIONS = ["kind", "month"]
-LOG = "_merged"
+LOG_SCHEMA = "step int, merged array<string>, live array<struct<kind string, month string, version string>>"
 
 POST_SCHEMA = StructType([
     StructField("post_id", LongType()),
@@ -60,71 +55,74 @@ POST_SCHEMA = StructType([
 _VALUES = [c for c in POST_COLUMNS if c not in KEY]
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows, or None while the table holds no data file."""
-    try:
-        stored = spark.read.schema(POST_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
-    return stored if stored.inputFiles() else None
-
-
 def latest_per_key(posts: DataFrame) -> DataFrame:
     """One row per (kind, post_id): a line of its latest dump month."""
     best = F.max(F.struct(*[F.col(c) for c in _VALUES])).alias("_best")
     return posts.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in _VALUES])
 
 
+def _state(spark: SparkSession, path: str) -> Row:
+    """The last row of the log."""
+    try:
+        last = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").orderBy(F.desc("step")).first()
+    except AnalysisException:
+        last = None
+    return last or Row(step=0, merged=[], live=[])
+
+
+def _log(spark: SparkSession, path: str, step: int, merged: Sequence[str], live: Sequence[tuple]) -> None:
+    row = spark.createDataFrame([(step, list(merged), list(live))], LOG_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def _read_parts(spark: SparkSession, path: str, parts: Iterable[Row]) -> DataFrame:
+    folders = [f"{path}/posts/version={p.version}/kind={p.kind}/month={p.month}" for p in parts]
+    if not folders:
+        return spark.createDataFrame([], POST_SCHEMA).select(*POST_COLUMNS)
+    reader = spark.read.schema(POST_SCHEMA).option("basePath", f"{path}/posts")
+    return reader.parquet(*folders).select(*POST_COLUMNS)
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.schema(POST_SCHEMA).parquet(path)
-    return latest_per_key(stored).select(*POST_COLUMNS)
+    """The merged posts: a plain scan of the live parts."""
+    return _read_parts(spark, path, _state(spark, path).live)
 
 
 def merged_months(spark: SparkSession, path: str) -> set[str]:
-    try:
-        log = spark.read.schema("month string").parquet(f"{path}/{LOG}")
-    except AnalysisException:
-        return set()
-    return {r.month for r in log.collect()}
-
-
-def merge_into(spark: SparkSession, path: str, accepted: DataFrame) -> None:
-    """Upsert accepted posts (``POST_COLUMNS``) into the table at ``path``."""
-    candidates = latest_per_key(accepted.select(*POST_COLUMNS))
-    writer_cols = [f.name for f in POST_SCHEMA.fields]
-    stored = _stored(spark, path)
-    if stored is None:
-        out = candidates
-    else:
-        keys = candidates.select(*KEY)
-        touched = (
-            stored.join(keys, on=KEY, how="left_semi").select(*PARTITIONS)
-            .unionByName(candidates.select(*PARTITIONS))
-            .distinct()
-        )
-        scope = stored.join(F.broadcast(touched), on=PARTITIONS, how="left_semi")
-        out = latest_per_key(scope.select(*POST_COLUMNS).unionByName(candidates))
-    # No repartition by (kind, month) before the write: that would send a
-    # whole dump month to one task.  The rows are already spread by post id.
-    (
-        out.select(*writer_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+    return set(_state(spark, path).merged)
+
+
+def merge_into(spark: SparkSession, path: str, accepted: DataFrame, months: Sequence[str] = ()) -> None:
+    """Upsert accepted posts (``POST_COLUMNS``) into the table at ``path``.
+
+    ``months`` are the dump months that count as merged afterwards."""
+    state = _state(spark, path)
+    out = latest_per_key(accepted.select(*POST_COLUMNS))
+    touched = set()
+    if state.live:
+        held = read_posts(spark, path).join(accepted.select(*KEY).distinct(), KEY, "left_semi")
+        parts = held.select(*PARTITIONS).unionByName(accepted.select(*PARTITIONS)).distinct()
+        touched = {(p.kind, p.month) for p in parts.collect()}  # kinds x dump months
+    old = [p for p in state.live if (p.kind, p.month) in touched]
+    if old:
+        out = latest_per_key(_read_parts(spark, path, old).unionByName(out.select(*POST_COLUMNS)))
+    version = f"v{uuid.uuid4().hex[:12]}"
+    written = f"{path}/posts/version={version}"
+    # Rows are already spread by post id; a repartition by part would send a whole dump month to one task.
+    out.select(*POST_SCHEMA.names).write.partitionBy(*PARTITIONS).parquet(written)
+    new = spark.read.schema(POST_SCHEMA).parquet(written).select(*PARTITIONS).distinct().collect()
+    live = [tuple(p) for p in state.live if p not in old] + [(p.kind, p.month, version) for p in new]
+    _log(spark, path, state.step + 1, sorted({*state.merged, *months}), live)
 
 
 def merge_dumps(spark: SparkSession, path: str, accepted: DataFrame) -> list[str]:
     """Merge the accepted lines dump month by dump month, oldest first,
-    skipping months already merged; returns the months merged now."""
+    skipping months already merged; returns the months merged now.
+
+    Give posts that lie in parts by ``month``, so that each step reads its own."""
     done = merged_months(spark, path)
     months = sorted(r.month for r in accepted.select("month").distinct().collect())
-    merged = []
-    for month in months:
-        if month in done:
-            continue
-        merge_into(spark, path, accepted.where(F.col("month") == month))
-        spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(f"{path}/{LOG}")
-        merged.append(month)
-    return merged
+    new = [m for m in months if m not in done]
+    for month in new:
+        merge_into(spark, path, accepted.where(F.col("month") == month), [month])
+    return new

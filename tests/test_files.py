@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from compare import assert_same_rows
 from cohortlens.plans import outputs, study
 from cohortlens.session import checkpoint_root
 from cohortlens.sources import files
@@ -69,3 +70,28 @@ def test_json_dumps_round_trip(spark, data_dir, out):
     month = comments.first().dump[3:]
     only, _ = files.read_json_dumps(spark, out, [month])
     assert {r.dump for r in only.select("dump").distinct().collect()} == {f"RC_{month}"}
+
+
+def test_reports_take_json_archives_and_chosen_dumps(spark, data_dir, out):
+    from pyspark.sql import functions as F
+
+    from cohortlens.sources import tables
+
+    folder = str(data_dir / "odd")
+    whole = tables.study_tables(spark, folder)
+    for name in ("comments", "submissions"):
+        posts = getattr(whole, name)
+        posts.select(F.to_json(F.struct("*")), "dump").write.partitionBy("dump").text(f"{out}/archive/{name}")
+    month = whole.comments.first().dump[3:]
+    expected = study.lexicon_rate_by_cohort(spark, tables.chosen_dumps(spark, folder, ["comment"], [month]))
+    got = study.lexicon_rate_by_cohort(spark, tables.archive_tables(spark, f"{out}/archive", folder, ["comment"], [month]))
+    assert_same_rows(expected.toPandas(), got.toPandas())
+
+    # Lines made up for this test: each is malformed in its own way.
+    bad = ['{"comment_id": 1', '{"comment_id": 1} {"comment_id": 2}', "[]", "", "null", '{"comment_id": 1},{"comment_id": 2}']
+    spark.createDataFrame([(b,) for b in bad], "value string").write.text(f"{out}/archive/comments/RC_{month}")
+    with pytest.raises(Exception, match="malformed line in dump"):
+        files.read_json_dumps(spark, f"{out}/archive", [month])[0].collect()
+    comments, _ = files.read_json_dumps(spark, f"{out}/archive", [month], rejects=f"{out}/rejects")
+    assert comments.count() == whole.comments.where(F.col("dump") == f"RC_{month}").count()
+    assert sorted(r.value for r in spark.read.text(f"{out}/rejects").select("value").collect()) == sorted(bad)

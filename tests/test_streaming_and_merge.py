@@ -138,3 +138,26 @@ def test_merge_is_idempotent_and_resumes(spark, odd, workdir):
     b = store.read_posts(spark, stepwise).toPandas()
     assert_same_rows(a[["kind", "post_id", "month"]], b[["kind", "post_id", "month"]])
     check_merged(spark, odd, store.read_posts(spark, stepwise))
+
+
+def test_stop_between_writing_and_logging_loses_nothing(spark, odd, workdir, monkeypatch):
+    accepted = study.ingest_post_dumps(spark, odd)
+    months = sorted(r.month for r in accepted.select("month").distinct().collect())[:6]
+    accepted = accepted.where(F.col("month").isin(months))
+    path, log = str(workdir / "stopped"), store._log
+
+    def stop_at_fourth(session, folder, step, merged, live):
+        if step == 4:
+            raise KeyboardInterrupt
+        log(session, folder, step, merged, live)
+
+    monkeypatch.setattr(store, "_log", stop_at_fourth)
+    with pytest.raises(KeyboardInterrupt):
+        store.merge_dumps(spark, path, accepted)
+    monkeypatch.undo()
+    before = accepted.where(F.col("month").isin(months[:3])).select("kind", "post_id").distinct()
+    assert store.read_posts(spark, path).count() == before.count()
+    assert store.merge_dumps(spark, path, accepted) == months[3:]
+    merged = store.read_posts(spark, path)
+    assert merged.count() == accepted.select("kind", "post_id").distinct().count()
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
