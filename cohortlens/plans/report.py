@@ -9,12 +9,14 @@ table reuse it:
 base             key                                          scans
 ===============  ===========================================  ============
 authors          kind, cohort, author -> posts, score          lines
-author_rates     kind, author -> hits, tokens                  text
-community_rates  kind, community -> hits, tokens               text
+tokens           kind, cohort, month, token -> n               text
+terms            kind, cohort, month, stem -> n                tokens
+places           kind, author, community -> hits, tokens       text
+author_rates     kind, author -> hits, tokens, rate            places
+community_rates  kind, community -> hits, tokens, rate         places
 communities      kind, cohort, month, community -> n, score    lines
 times            kind, cohort, date, clock_hour -> n           timed lines
-terms            kind, cohort, month, stem -> n                text
-words            kind, cohort, month -> words                  lines
+words            kind, cohort, month -> words                  text
 ===============  ===========================================  ============
 
 All figure and test tables are then small aggregations, windows and joins
@@ -48,20 +50,28 @@ def build_bases(spark: SparkSession, folder: str, root: str) -> dict[str, DataFr
     roster = cohorts.clean_roster(t.roster)
     cohort_lines = cohorts.label_cohort(lines, roster)
     timed = cohorts.label_cohort(accepted_posts(lines), roster)
-    bases = {
-        "authors": cohort_lines.groupBy(*GROUP, "author").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("bigint")).alias("score")
-        ),
-        "author_rates": lexicon.lexicon_rate(lines, t.lexicon, "kind", "author"),
-        "community_rates": lexicon.lexicon_rate(lines, t.lexicon, "kind", "community"),
-        "communities": cohort_lines.groupBy(*GROUP, "month", "community").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("bigint")).alias("score")
-        ),
-        "times": temporal.posts_by_hour_date(timed),
-        "terms": terms.term_frequency(cohort_lines, t.stop_words, *GROUP, "month"),
-        "words": terms.word_count(cohort_lines, *GROUP, "month"),
-    }
-    return {name: _keep(spark, df, f"{root}/base/{name}") for name, df in bases.items()}
+    bases: dict[str, DataFrame] = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        bases[name] = _keep(spark, df, f"{root}/base/{name}")
+        return bases[name]
+
+    keep("authors", cohort_lines.groupBy(*GROUP, "author").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("bigint")).alias("score")
+    ))
+    keep("communities", cohort_lines.groupBy(*GROUP, "month", "community").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("bigint")).alias("score")
+    ))
+    keep("times", temporal.posts_by_hour_date(timed))
+    keep("words", terms.word_count(cohort_lines, *GROUP, "month"))
+    tokens = keep("tokens", lexicon.token_counts(cohort_lines, *GROUP, "month"))
+    keep("terms", terms.content_stem_counts(tokens, t.stop_words, [*GROUP, "month"]))
+    hits = keep("hit_tokens", lexicon.stems_in_lexicon(tokens.select("token").distinct(), t.lexicon))
+    places = keep("places", lexicon.probed_counts(lines, hits, "kind", "author", "community"))
+    for key, name in (("author", "author_rates"), ("community", "community_rates")):
+        sums = places.groupBy("kind", key).agg(F.sum("hits").alias("hits"), F.sum("tokens").alias("tokens"))
+        keep(name, lexicon.with_rate(sums))
+    return bases
 
 
 def report_tables(spark: SparkSession, folder: str, bases: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -173,6 +183,8 @@ def report_tables(spark: SparkSession, folder: str, bases: dict[str, DataFrame])
     out["ecdf_author_rates_by_cohort"] = distribution.ecdf(
         rates_by_cohort.select(*GROUP, F.col("rate").alias("value")), GROUP, "value"
     )
+    nonzero = lexicon.nonzero_rates(rates)
+    out["ecdf_author_rates"] = distribution.ecdf(nonzero.select("kind", F.col("rate").alias("value")), ["kind"], "value")
     out["log_histogram_author_rates"] = distribution.log_histogram(
         rates, ["kind"], "rate", *study.RATE_RANGE, study.HISTOGRAM_BINS
     )
@@ -201,6 +213,9 @@ def report_tables(spark: SparkSession, folder: str, bases: dict[str, DataFrame])
     out["top_lexicon_communities"] = top_per_kind(
         bases["community_rates"], "community", "rate", study.TOP_RATES, ["rate", "hits", "tokens"]
     )
+    out["ecdf_weighted_rates"] = distribution.ecdf(
+        weighted_communities.select("kind", F.col("weighted").alias("value")), ["kind"], "value"
+    )
     out["log_histogram_weighted_rates"] = distribution.log_histogram(
         weighted_communities, ["kind"], "weighted", *study.WEIGHTED_RANGE, study.HISTOGRAM_BINS
     )

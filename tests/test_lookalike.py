@@ -1,19 +1,12 @@
 """The lookalike model separates held-out flagged authors from the rest."""
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
+from cohortlens.plans import comparison, study
 
-from cohortlens.operators import lookalike
-from cohortlens.plans import study
 
-
-def test_lookalike_held_out_accuracy(spark, data_dir):
-    features = study.lookalike_features(spark, str(data_dir / "sf0.01")).cache()
-    held_out = F.abs(F.xxhash64("author")) % 10 < 3
-    model = lookalike.fit_lookalike(features.where(~held_out))
-    scored = model.transform(features.where(held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    assert auc > 0.75
+def test_accounts_never_listed_rank_high(spark, data_dir):
+    scored = comparison.lookalike_holdout_evaluation(spark, str(data_dir / "sf0.01")).toPandas()
+    assert set(scored.fold) == set(range(5)) and scored.percentile.between(0, 1).all()
+    assert scored.percentile.mean() > 0.6
 
 
 def test_lookalike_report_ranks_only_unlisted_authors(spark, data_dir):
