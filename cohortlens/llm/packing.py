@@ -8,17 +8,21 @@ padded.
 
 Tokenizing costs more than everything else here.  The tokenizer treats the text
 between two white spaces on its own, so each task keeps the ids of the strings
-it has met and tokenizes only new ones.
+it has met and tokenizes only new ones.  Of these, strings in Latin script are cut
+into words and marks by the tokenizer's own pattern, and only new words go to
+its vocabulary; all others take the tokenizer's full way.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,11 +33,16 @@ from cohortlens.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Strings kept with their ids in one Python worker; beyond that it starts anew.
-KEPT_STRINGS = 400_000
+KEPT_STRINGS = 1_000_000
 #: Texts with these are tokenized whole: marks of special tokens, and control
 #: characters that Python counts as white space and the tokenizer does not.
 WHOLE = re.compile("<\\||[\x1c-\x1f]")
 SEPARATOR = "<|endoftext|>"
+#: Strings of Latin letters, digits and marks, which have one lower-cased form only.
+LATIN = re.compile("[!-~\u00a1-\u024f]+")
+#: Byte-level vocabularies write bytes that can't be printed as the characters from 256 on.
+UNPRINTED = [b for b in range(256) if b == ord(" ") or not chr(b).isprintable()]
+AS_LETTERS = {b: 256 + i for i, b in enumerate(UNPRINTED)}
 
 _known: dict[str, tuple] = {}
 
@@ -47,11 +56,26 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        steps = json.loads(self.tokenizer.pre_tokenizer.__getstate__())["pretokenizers"]
+        self.parts = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.ids: dict[str, bytes] = {}
+        self.part_ids: dict[str, bytes] = {}
 
     def _learn(self, strings: list[str]) -> None:
-        for start in range(0, len(strings), 2000):
-            some = strings[start : start + 2000]
+        model, known = self.tokenizer.model, self.part_ids
+        others = []
+        for string in strings:
+            if not LATIN.fullmatch(string):
+                others.append(string)
+                continue
+            parts = self.parts(string.lower())
+            for part in parts:
+                if part not in known:
+                    letters = part if part.isascii() else part.encode().decode("latin-1").translate(AS_LETTERS)
+                    known[part] = np.array([token.id for token in model.tokenize(letters)], "<u4").tobytes()
+            self.ids[string] = b"".join([known[part] for part in parts]) if len(parts) != 1 else known[parts[0]]
+        for start in range(0, len(others), 2000):
+            some = others[start : start + 2000]
             joined = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(some)], add_special_tokens=False)[0]
             ids = np.array(joined.ids, "<u4")
             ends = np.flatnonzero(ids == self.separator)
@@ -69,6 +93,7 @@ class WordTokenizer:
             except KeyError:
                 if len(self.ids) > KEPT_STRINGS:
                     self.ids.clear()
+                    self.part_ids.clear()
                 self._learn([s for s in dict.fromkeys(strings) if s not in self.ids])
                 yield b"".join(map(self.ids.__getitem__, strings))
 
