@@ -15,6 +15,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "", None, "   ", "Hello, world. Don't stop!", "a <|endoftext|> b<|startoftext|>", "x\x1cy z", "naïve ÀÉ ﬁne ²³ 42nd",
     "中文 テスト 😀😀 étude", "same text", "same text", "word, " * 9000,
+    " ".join(f"{chr(c)}a" for c in range(33, 0x260)), "".join(map(chr, range(33, 0x260))), "ΣΑΣ İx we'LL 'S's x_y 12.5%",
 ]
 
 
