@@ -116,8 +116,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     Only the sample's hashed terms reach Spark's driver.  Rows with a null label
     are left out; a null text counts as empty."""
-    marked = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
-    rows = per_label(docs.select("doc_id", "text").join(marked, "doc_id"), "toxic", sample)
+    marked = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("double").alias("toxic")).distinct()
+    # Chosen by ids alone, so that no text is shuffled; what is broadcast is as small as the sample.
+    chosen = per_label(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxic", sample, ("doc_id",))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     schema = pa.schema([("toxic", pa.float64()), ("terms", pa.list_(pa.int32()))])
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
