@@ -29,6 +29,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Agreeing registers from which two candidates are verified: four standard
 #: deviations below what the least similarity leads to expect.
 LEAST_AGREEING = int(REGISTERS * LEAST_SIMILARITY - 4 * (REGISTERS * LEAST_SIMILARITY * (1 - LEAST_SIMILARITY)) ** 0.5)
+#: Counters of a text's stretches, from which two sets are known to differ by at least so many.
+COUNTERS = 256
 #: Texts that are signed at once.
 TEXTS = 400
 MIX, STEP = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
@@ -99,8 +101,18 @@ def bands(winners: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def packed(stretch: np.ndarray) -> np.ndarray:
+    """The sorted hashes of stretches as they are verified, in half the space."""
+    return np.unique(stretch >> np.uint64(32)).astype("<u4")
+
+
+def counters(own: np.ndarray) -> bytes:
+    """How many stretches fall to each counter (modulo 256), and how many there are."""
+    return np.bincount(own % COUNTERS, minlength=COUNTERS).astype(np.uint8).tobytes() + np.array([len(own)], "<u4").tobytes()
+
+
 def signed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key``, ``content`` (equal for equal stretches), ``bands`` and ``marks``, a byte for each register."""
+    """``doc_id``, ``key``, ``content`` (equal for equal stretches), ``bands`` and ``marks``: a byte for each register, then the counters."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +120,7 @@ def signed(docs: DataFrame) -> DataFrame:
                 own = [stretches(text.as_py()) for text in some["text"]]
                 winners = signatures(own)
                 content = [int(scrambled(stretch + STEP).sum().view(np.int64)) for stretch, _ in own]
-                marks = [row.tobytes() for row in winners.astype(np.uint8)]
+                marks = [row.tobytes() + counters(packed(x)) for row, (x, _) in zip(winners.astype(np.uint8), own, strict=True)]
                 yield pa.record_batch(
                     [some["doc_id"], some["key"], pa.array(content, pa.int64()),
                      pa.array(list(bands(winners)), pa.list_(pa.int64())), pa.array(marks, pa.binary())],
@@ -125,8 +137,8 @@ def stretch_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             own = [stretches(t.as_py())[0] for t in batch["text"]]
             content = [int(scrambled(x + STEP).sum().view(np.int64)) for x in own]
-            packed = [np.unique(x >> np.uint64(32)).astype("<u4").tobytes() for x in own]
-            yield pa.record_batch([pa.array(content, pa.int64()), pa.array(packed, pa.binary())], ["content", "own"])
+            hashes = [packed(x).tobytes() for x in own]
+            yield pa.record_batch([pa.array(content, pa.int64()), pa.array(hashes, pa.binary())], ["content", "own"])
 
     return docs.select("text").mapInArrow(sets, "content long, own binary")
 
@@ -150,20 +162,30 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
-def closest_in_other_groups(members: DataFrame) -> DataFrame:
-    """For each text, the one of another group in its band that agrees with it most, as pairs (a, b).
+def closest_in_other_groups(members: DataFrame, most: int, least: float) -> DataFrame:
+    """For each text ``a``, up to ``most`` texts ``b`` of other groups in its band, those that agree with it most.
 
-    Pairs that agree too little to reach the least similarity are left out."""
+    Left out are the texts in ``tried``, those that agree too little to reach the
+    least similarity, and those whose counters show that their sets differ too much."""
 
     def closest(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        marks, groups, ids = stacked(others["marks"], np.uint8), others["grp"].to_numpy(), others["content"].to_numpy()
+        groups, ids = others["grp"].to_numpy(), others["content"].to_numpy()
+        marks, counts, sizes = parts(others)
         pairs = []
-        for content, group, mark in zip(own["content"], own["grp"], stacked(own["marks"], np.uint8), strict=True):
-            agreeing = np.where(groups != group, (marks == mark).sum(axis=1), 0)
-            if agreeing[best := int(agreeing.argmax())] >= LEAST_AGREEING:
-                pairs.append((min(content, ids[best]), max(content, ids[best])))
+        for content, group, tried, mark, count, size in zip(own["content"], own["grp"], own["tried"], *parts(own), strict=True):
+            agreeing = (marks == mark).sum(axis=1)
+            near = np.flatnonzero((groups != group) & (agreeing >= LEAST_AGREEING))
+            if tried is not None:
+                near = near[~np.isin(ids[near], tried)]
+            apart = np.abs((counts[near] - count).view(np.int8).astype(np.int16)).sum(axis=1)
+            near = near[apart <= (sizes[near] + size) * (1 - least) / (1 + least) + 1e-6]
+            pairs += [(content, ids[i]) for i in near[np.lexsort((ids[near], -agreeing[near]))][:most]]
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
+    def parts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        marks, counts, sizes = np.split(stacked(rows["marks"], np.uint8), [REGISTERS, REGISTERS + COUNTERS], axis=1)
+        return marks, counts, np.ascontiguousarray(sizes).view("<u4")[:, 0].astype(float)
+
     def compare(low: pd.DataFrame, high: pd.DataFrame) -> pd.DataFrame:
         if not len(low) or not len(high):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -180,8 +202,9 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     Documents are in one group if a chain of texts links them, each sharing at
     least ``least`` of its stretches of five words with the next.  Texts with
     equal stretches are compared once.  In each band all texts are compared with
-    one of them; if that leaves several groups in a band, their texts are compared
-    with each other too.
+    one of them; if that leaves several groups in a band, each text is compared with
+    those of other groups too, the closest first, until it is linked to them or none
+    is left that could be similar enough.
 
     A null text is an empty one; texts without words match only if they are
     equal.  Rows that share a doc_id are kept or not together; rows without one
@@ -198,7 +221,9 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
         in_bands.groupBy("band").agg(F.min("content").alias("hub"), F.count("*").alias("texts")).where("texts > 1"), "band-hubs"
     )
     shared = saved(in_bands.join(hubs, "band").select("band", "content", "hub"), "shared-bands")
-    candidates = shared.where("content != hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct()
+    compared = saved(
+        shared.where("content != hub").select(F.col("hub").alias("a"), F.col("content").alias("b")).distinct(), "hub-pairs"
+    )
 
     in_some_band = saved(shared.select("content").distinct().join(contents.select("content", "key"), "content"), "banded-documents")
     texts = keyed.join(in_some_band.select("key"), "key")
@@ -206,25 +231,37 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     marks = saved(
         marked.join(in_some_band, ["content", "key"]).groupBy("content").agg(F.first("marks").alias("marks")), "banded-signatures"
     )
-    links = saved(verified(candidates, sets, least), "near-links")
-    roots = components(links)
+    links = saved(verified(compared, sets, least), "near-links")
+    roots, members, tried, most = components(links), None, None, 1
     while True:
-        # Bands may still hold texts of several groups.  Each text looks for the closest one
-        # outside its group, until no pair of groups is found to be linked.
-        grouped = saved(
-            shared.join(roots.toDF("content", "root"), "content", "left")
-            .select("band", "content", F.coalesce("root", "content").alias("grp")), "grouped-bands",
-        )
-        mixed = saved(
-            grouped.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("texts"))
-            .where("low != high and texts > 2").select("band"), "mixed-bands",
-        )
-        members = grouped.join(mixed, "band").join(marks, "content")
-        more = saved(verified(closest_in_other_groups(members), sets, least), "near-links")
-        if more.isEmpty():
+        # Bands may still hold texts of several groups.  Each text goes on to the closest ones
+        # outside its group that it hasn't tried, to more of them each time, until none is left.
+        if members is None:
+            grouped = saved(
+                shared.join(roots.toDF("content", "root"), "content", "left")
+                .select("band", "content", F.coalesce("root", "content").alias("grp")), "grouped-bands",
+            )
+            mixed = saved(
+                grouped.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("texts"))
+                .where("low != high and texts > 2").select("band"), "mixed-bands",
+            )
+            members = grouped.join(mixed, "band").join(marks, "content")
+        if tried is None:
+            untried = members.withColumn("tried", F.lit(None).cast("array<long>"))
+        else:
+            lists = saved(tried.groupBy(F.col("a").alias("content")).agg(F.collect_set("b").alias("tried")), "tried-texts")
+            untried = members.join(lists, "content", "left")
+        closest = saved(closest_in_other_groups(untried, most, least), "closest-texts")
+        if closest.isEmpty():
             break
-        links = links.unionByName(more)
-        roots = components(links)
+        tried, most = closest if tried is None else tried.unionByName(closest), 4 * most
+        pairs = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = saved(pairs.join(compared, ["a", "b"], "left_anti"), "new-pairs")
+        compared = compared.unionByName(pairs)
+        more = saved(verified(pairs, sets, least), "near-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots, members = components(links), None
 
     of_content = saved(
         contents.join(roots.withColumnRenamed("node", "content"), "content", "left")

@@ -79,6 +79,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_behind_closer_texts_that_fail(spark):
+    """Two linked texts, each among a dozen that agree with it more but share less than 0.8 of its stretches."""
+    rng = random.Random(23)
+    often, once = prose(rng, 100).split(), prose(rng, 150).split()
+    rows = []
+    for passage in (often, often[:40] + prose(rng, 18).split() + often[58:]):
+        rows.append(passage * 20 + once)
+        for _ in range(12):
+            at = rng.randrange(5, 115)
+            rows.append(passage * 20 + once[:at] + prose(rng, 26).split() + once[at + 26 :])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in group_near_duplicates(docs).collect()}
+    assert got == {i: 0 if i == 13 else i for i in range(26)}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
