@@ -41,8 +41,8 @@ ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|credenti
 NEAR = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
 #: Numbers, addresses and placeholders.
 PLAIN = r"^[0-9.+/_~\-]+=*$|^[A-Za-z0-9.\-]+\.[a-z]{2,6}(/|$)|(.)\2{5,}"
-#: Documents that a word must be in to count as known.
-KNOWN_IN = 5
+#: Share of the distinct texts that a word must be in to count as known, and how many at least.
+KNOWN_SHARE, KNOWN_IN = 1e-4, 5
 #: Findings of each label that the forest learns from.
 SAMPLE = 5000
 TREES, DEPTH = 30, 6
@@ -61,16 +61,26 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_candidates(text: str) -> F.Column:
+    return F.regexp_replace(text, CANDIDATE, " ")
+
+
 def with_features(findings: DataFrame, docs: DataFrame) -> DataFrame:
-    """The findings with the forest's features; known words are those of all documents."""
+    """The findings with the forest's features.
+
+    Known words are those that enough texts hold outside of candidates, so that no
+    secret makes its own letters known.  Copies of a text count once."""
     parts = F.filter(F.split(F.lower("value"), "[^a-z]+"), lambda w: F.length(w) >= 3)
     pieces = findings.select("value").distinct().select("value", F.explode(parts).alias("word"))
     asked = saved(pieces, "finding-words")
-    known = (
-        docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word"))
-        .where(F.length("word") >= 3).groupBy("word").agg(F.count("*").alias("documents"))
-        .where(F.col("documents") >= KNOWN_IN)
+    words = F.array_distinct(F.split(F.lower(without_candidates("text")), "[^a-z]+"))
+    texts = docs.select(F.xxhash64("text").alias("copy"), words.alias("words")).groupBy("copy").agg(F.first("words").alias("words"))
+    counted = saved(
+        texts.select(F.explode(F.array_union(F.array(F.lit("")), "words")).alias("word"))  # "" is in every text
+        .where("word = '' or length(word) >= 3").groupBy("word").agg(F.count("*").alias("texts")), "word-counts",
     )
+    all_texts = counted.where("word = ''").select((F.col("texts") * KNOWN_SHARE).alias("least"))
+    known = counted.where(F.col("texts") >= KNOWN_IN).join(F.broadcast(all_texts), F.col("texts") >= F.col("least")).select("word")
     covered = saved(
         asked.join(saved(known, "known-words"), "word").groupBy("value").agg(F.sum(F.length("word")).alias("letters")), "covered"
     )
@@ -96,8 +106,9 @@ def with_features(findings: DataFrame, docs: DataFrame) -> DataFrame:
 def given_away() -> F.Column:
     """1 for findings that their form shows to be secrets, 0 for those it shows not to be, else null."""
     issued = F.col("value").rlike("|".join(ISSUED))
-    plain = F.col("value").rlike(PLAIN) | (F.col("covered") >= 0.7) | F.col("before").endswith("@")
-    return F.when(issued, 1.0).when(plain, 0.0).when(F.col("before").rlike(ASSIGNED), 1.0)
+    plain = F.col("value").rlike(PLAIN) | F.col("before").endswith("@")
+    assigned = F.col("before").rlike(ASSIGNED)
+    return F.when(issued, 1.0).when(plain, 0.0).when(assigned, 1.0).when(F.col("covered") >= 0.7, 0.0)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:

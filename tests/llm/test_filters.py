@@ -25,6 +25,14 @@ def test_secrets_are_found_and_replaced(spark):
     assert scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_a_secret_in_many_documents_is_still_one(spark):
+    leaked = "Qm7xkLpwRtZb9sHdNv"  # made up
+    rows = [(i, f"notes {i} of the harbour office: password={leaked} for harbour-office-{i % 7}-notes") for i in range(60)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.secret for r in found if r.value == leaked} == {True}
+    assert {r.secret for r in found if r.value.startswith("harbour")} == {False}
+
+
 def test_urls(spark):
     link = '<a href="https://bad.example.net/fr/1">x</a>'
     pages = [
