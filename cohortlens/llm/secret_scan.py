@@ -1,7 +1,7 @@
 """Secret scan: candidates by pattern, false positives removed by a random forest.
 
 Candidates are strings of twelve or more letters, digits and signs with a digit
-among them.  Many are numbers, addresses or file names.  A random forest tells
+among them, and whatever is assigned to a name like ``password``.  Many are numbers, addresses or file names.  A random forest tells
 secrets from them by length, changes between kinds of characters, the share that
 words of the corpus cover, signs of a path, and the words before the candidate.
 
@@ -37,7 +37,12 @@ ISSUED = (
     r"^eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+$",
 )
 #: A name that secrets are assigned to, with its sign; and words that are met near secrets.
-ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|credential)s?[\"']?\s*[:=]\s*[\"']?$"
+NAME = r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|credential)s?[\"']?\s*[:=]\s*"
+ASSIGNED = NAME + r"[\"']?$"
+#: An assignment with its value: all up to the closing quote, or else up to a space or a quote that ends a word.
+ASSIGNMENT = NAME + r"(?:\"[^\"\r\n]+(?=\")|'[^'\r\n]+(?=')|[\"']?[^\s\"']++(?:[\"'][A-Za-z0-9][^\s\"']*+)*+)"
+#: Signs that end a sentence or a bracket rather than a value without quotes.
+CLOSING = r"(?<=.)[,;.)\]}>]+$"
 NEAR = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
 #: Numbers, addresses and placeholders.
 PLAIN = r"^[0-9.+/_~\-]+=*$|^[A-Za-z0-9.\-]+\.[a-z]{2,6}(/|$)|(.)\2{5,}"
@@ -51,18 +56,26 @@ FEATURES = ["length", "digits", "upper", "changes", "hexadecimal", "covered", "s
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``value``, ``start`` (characters before it) and ``before`` for each candidate in a text."""
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    start = F.instr("text", F.col("value"))
-    return (
-        docs.select("doc_id", "text", F.explode(found).alias("value"))
-        .withColumn("start", (start - 1).cast("long"))
-        .withColumn("before", F.expr(f"substring(text, greatest(start - {BEFORE - 1}, 1), least(start, {BEFORE}))"))
-        .drop("text")
-    )
+    text = F.col("text")
+
+    def place(value: F.Column, start: F.Column) -> F.Column:
+        first = F.greatest(start - BEFORE, F.lit(0))
+        return F.struct(value.alias("value"), start.cast("long").alias("start"), F.substring(text, first + 1, start - first).alias("before"))
+
+    def assigned(whole: F.Column) -> F.Column:
+        name = F.regexp_extract(whole, f"^{NAME}[\"']?", 0)
+        value = F.substring(whole, F.length(name) + 1, F.length(whole))
+        value = F.when(name.rlike("[\"']$"), value).otherwise(F.regexp_replace(value, CLOSING, ""))
+        return place(value, F.instr(text, whole) - 1 + F.length(name))
+
+    found = lambda pattern: F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    named = F.transform(found(ASSIGNMENT), assigned)
+    others = F.transform(found(CANDIDATE), lambda value: place(value, F.instr(text, value) - 1))
+    return docs.select("doc_id", F.inline(F.array_union(named, others)))
 
 
 def without_candidates(text: str) -> F.Column:
-    return F.regexp_replace(text, CANDIDATE, " ")
+    return F.regexp_replace(F.regexp_replace(text, ASSIGNMENT, " "), CANDIDATE, " ")
 
 
 def with_features(findings: DataFrame, docs: DataFrame) -> DataFrame:
@@ -116,7 +129,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     ``labelled``, if given: ``value``, ``before`` (the text before it) and
     ``label`` (1: a secret) of earlier findings.  A value that a text repeats is
-    one finding, at its first place.  A null text has none.  If all labels are
+    one finding, at its first place, and one more where it is first assigned to a name.  A null text has none.  If all labels are
     equal or there are none, no forest can be grown: labelled findings then score
     0 or 1, and others 0.5, which counts as a secret.  Other columns aren't read."""
     found = saved(with_features(saved(candidates(docs), "candidates"), docs), "findings")
@@ -134,10 +147,16 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def without_secrets(docs: DataFrame, findings: DataFrame, instead: str = "[secret]") -> DataFrame:
-    """The rows with the secrets of their doc_id replaced in ``text``; all else stays."""
+    """The rows with the secrets of their doc_id replaced in ``text``; all else stays.
+
+    Secrets of fewer than twelve characters are replaced where they aren't part of a longer word."""
     own = findings.where("secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("value").alias("_values"))
     longest_first = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))
-    text = F.aggregate(longest_first, F.col("text"), lambda t, value: F.replace(t, value, F.lit(instead)))
+    alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    replaced = lambda t, value: F.when(F.length(value) >= 12, F.replace(t, value, F.lit(instead))).otherwise(
+        F.regexp_replace(t, alone(value), F.lit(instead))
+    )
+    text = F.aggregate(longest_first, F.col("text"), replaced)
     joined = docs.join(saved(own, "secrets"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(docs.columns)
 

@@ -33,6 +33,23 @@ def test_a_secret_in_many_documents_is_still_one(spark):
     assert {r.secret for r in found if r.value.startswith("harbour")} == {False}
 
 
+def test_assigned_values_of_any_form(spark):
+    """Short ones, ones with signs or without a digit, and ones in quotes; all made up."""
+    assigned = {
+        "password=hunter2": "hunter2", "pwd: Tr0ub4dor&3": "Tr0ub4dor&3", "token = 'qwmzkxvbtrplnhgd'": "qwmzkxvbtrplnhgd",
+        'db_password="pine 7 cone"': "pine 7 cone", "my1st_password=it's5,": "it's5", "secret: é😀x9": "é😀x9",
+    }
+    rows = [(i, f"é😀 in the hunter22 file {text} and 4146510152328576 after") for i, text in enumerate(assigned)]
+    docs = spark.createDataFrame([*rows, (90, "password=" + "x'y" * 50_000)], "doc_id long, text string")
+    found = scan_secrets(docs)
+    got = {(r.doc_id, r.value): r for r in found.collect()}
+    clean = {r.doc_id: r.text for r in without_secrets(docs, found).collect()}
+    for (i, text), value in zip(rows, assigned.values(), strict=True):
+        assert got[i, value].secret and got[i, value].start == text.index(value, text.index("file"))
+        before, after = clean[i].split(" file ")
+        assert before.endswith("the hunter22") and value not in after and after.endswith("after")
+
+
 def test_urls(spark):
     link = '<a href="https://bad.example.net/fr/1">x</a>'
     pages = [
