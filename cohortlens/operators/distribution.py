@@ -102,7 +102,7 @@ def ecdf(sample: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     chunks = ranked.select(
         *by, value, "c", "below", "n", F.explode(F.sequence(F.lit(0), n_chunks)).alias("_k")
     )
-    heavy = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+    heavy = chunks.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     start = F.col("_k") * chunk
     length = F.least(chunk, F.col("c") - start)
     rows = heavy.select(
@@ -217,77 +217,68 @@ def log_histogram(
     )
 
 
-def chi_square_2x2(observed: DataFrame, row: str, col: str, prob: float = 0.95) -> DataFrame:
-    """Chi-square test of independence on a complete table of cells.
+def chi_square_quantile(prob: float, dof: Column) -> Column:
+    """The value that a chi-square variable with ``dof`` degrees of freedom stays below with probability ``prob``.
 
-    ``observed`` has one row per cell (``row``, ``col``, ``observed``), all
-    cells present.  The cells of a contingency table are few, so they are
-    gathered into one array by a single aggregation and the margins,
-    expected counts and statistic are computed with array functions in one
-    projection.  With one degree of freedom (a 2x2 table) Yates' continuity
-    correction is applied.  The p-value and the critical value come from
-    commons-math, which ships with Spark.  Test columns are NULL when an
-    expected count is 0.
-    """
-    cell = F.struct(
-        F.col(row).alias("r"), F.col(col).alias("c"), F.col("observed").cast("double").alias("o")
-    )
-    table = observed.agg(F.collect_list(cell).alias("cells"))
-    cells = F.col("cells")
+    Found by halving an interval: the upper end is Laurent and Massart's bound on the tail."""
+    x = -math.log(1 - prob)
+    k = dof.cast("double")
 
-    def margin(key: str):
-        return lambda x: F.aggregate(
-            F.filter(cells, lambda y: y[key] == x[key]), F.lit(0.0), lambda acc, y: acc + y["o"]
+    def halve(ends: Column, _: Column) -> Column:
+        middle = (ends["low"] + ends["high"]) / 2
+        below = F.lit(1.0) - upper_tail(k, middle) < prob
+        return F.struct(
+            F.when(below, middle).otherwise(ends["low"]).alias("low"), F.when(below, ends["high"]).otherwise(middle).alias("high")
         )
 
-    total = F.aggregate(cells, F.lit(0.0), lambda acc, x: acc + x["o"])
-    with_expected = F.transform(
-        cells,
-        lambda x: F.struct(
-            x["r"].alias("r"), x["c"].alias("c"), x["o"].alias("o"),
-            F.coalesce(F.try_divide(margin("r")(x) * margin("c")(x), total), F.lit(0.0)).alias("e"),
-        ),
-    )
-    def levels(key: str):
-        return F.size(F.array_distinct(F.transform(cells, lambda x: x[key])))
-
-    dof = ((levels("r") - 1) * (levels("c") - 1)).cast("int")
-    table = table.select(with_expected.alias("cells"), dof.alias("dof"))
-
-    def term(x):
-        diff = F.abs(x["o"] - x["e"])
-        corrected = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-        return F.try_divide(corrected * corrected, x["e"])
-
-    stat = F.aggregate(F.col("cells"), F.lit(0.0), lambda acc, x: acc + term(x))
-    valid = F.array_min(F.transform(F.col("cells"), lambda x: x["e"])) > 0
-    table = table.select("cells", "dof", F.when(valid, stat).alias("statistic"))
-    p_value = F.reflect(
-        F.lit("org.apache.commons.math3.special.Gamma"),
-        F.lit("regularizedGammaQ"),
-        F.col("dof").cast("double") / 2,
-        F.col("statistic") / 2,
-    ).cast("double")
-    # 0.95 quantile of chi-square with one degree of freedom: 2 * erfinv(p)^2.
-    erfinv = F.reflect(
-        F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfInv"), F.lit(float(prob))
-    ).cast("double")
-    critical = F.when(F.col("dof") == 1, F.lit(2.0) * erfinv * erfinv)
-    tested = table.select(
-        F.explode("cells").alias("cell"),
-        "statistic",
-        F.when(F.col("statistic").isNotNull(), F.col("dof")).alias("dof"),
-        F.when(F.col("statistic").isNotNull(), p_value).alias("p_value"),
-        F.when(F.col("statistic").isNotNull(), critical).alias("critical"),
+    start = F.struct(F.lit(0.0).alias("low"), (k + 2 * F.sqrt(k * x) + 2 * x).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, halve, lambda ends: (ends["low"] + ends["high"]) / 2)
+
+
+def upper_tail(dof: Column, statistic: Column) -> Column:
+    """Probability that a chi-square variable exceeds ``statistic``, by the mathematics library that ships with Spark."""
+    gamma = F.lit("org.apache.commons.math3.special.Gamma")
+    return F.reflect(gamma, F.lit("regularizedGammaQ"), dof.cast("double") / 2, statistic / 2).cast("double")
+
+
+def chi_square(observed: DataFrame, by: Sequence[str], row: str, col: str, prob: float = 0.95) -> DataFrame:
+    """Chi-square test of independence for each contingency table, of any size.
+
+    ``observed`` has one row per table (``by``) and cell (``row``, ``col``,
+    ``observed``), empty cells included.  Each cell comes back with its expected
+    count and the test of its table.  With one degree of freedom (2 x 2) Yates'
+    continuity correction applies.  If an expected count is 0 there is no test: all its
+    columns are null.  A table with one row or column has 0 degrees of freedom and
+    nothing else.  Margins are joined, so a table's cells are never gathered in one place."""
+    by = list(by)
+
+    def total(keys: Sequence[str], name: str) -> DataFrame:
+        return observed.groupBy(*by, *keys).agg(F.sum("observed").cast("double").alias(name))
+
+    def joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return left.join(right, [*by, *keys]) if [*by, *keys] else left.crossJoin(right)  # one row
+
+    cells = joined(joined(joined(observed, total([row], "_r"), [row]), total([col], "_c"), [col]), total([], "_all"), [])
+    expected = F.coalesce(F.try_divide(F.col("_r") * F.col("_c"), F.col("_all")), F.lit(0.0))
+    cells = cells.select(*by, row, col, F.col("observed").cast("bigint").alias("observed"), expected.alias("expected"))
+
+    off = F.abs(F.col("observed") - F.col("expected"))
+    square = lambda x: F.try_divide(x * x, F.col("expected"))
+    tables = cells.groupBy(*by).agg(
+        ((F.count_distinct(row) - 1) * (F.count_distinct(col) - 1)).cast("int").alias("dof"),
+        F.min("expected").alias("least"),
+        F.sum(square(off)).alias("plain"),
+        F.sum(square(F.greatest(off - 0.5, F.lit(0.0)))).alias("corrected"),
     )
-    return tested.select(
-        F.col("cell.r").alias(row),
-        F.col("cell.c").alias(col),
-        F.col("cell.o").cast("bigint").alias("observed"),
-        F.col("cell.e").alias("expected"),
-        "statistic",
-        "dof",
-        "p_value",
-        "critical",
-        (F.col("statistic") > F.col("critical")).alias("reject"),
+    valid = F.col("least") > 0
+    tested = tables.select(
+        *by, F.when(valid, F.col("dof")).alias("dof"),
+        F.when(valid & (F.col("dof") > 0), F.when(F.col("dof") == 1, F.col("corrected")).otherwise(F.col("plain"))).alias("statistic"),
     )
+    known = F.col("statistic").isNotNull()
+    tested = tested.select(
+        *by, "statistic", "dof",
+        F.when(known, upper_tail(F.col("dof"), F.col("statistic"))).alias("p_value"),
+        F.when(known, chi_square_quantile(prob, F.col("dof"))).alias("critical"),
+    ).withColumn("reject", F.col("statistic") >= F.col("critical"))
+    return joined(cells, tested, [])

@@ -27,26 +27,16 @@ def author_kinds(cohort_lines: DataFrame) -> DataFrame:
 
 def author_kind_overlap(cohort_lines: DataFrame) -> DataFrame:
     """Authors who only comment, only submit or do both, per cohort."""
-    segment = (
-        F.when(F.col("comments") & F.col("submits"), "both")
-        .when(F.col("comments"), "comment_only")
-        .otherwise("submission_only")
+    comments, submits = F.col("comments"), F.col("submits")
+    sizes = author_kinds(cohort_lines).groupBy("cohort").agg(
+        F.count("*").alias("_all"),
+        F.count_if(comments & ~submits).alias("comment_only"),
+        F.count_if(submits & ~comments).alias("submission_only"),
+        F.count_if(comments & submits).alias("both"),
     )
-    counts = (
-        author_kinds(cohort_lines)
-        .groupBy("cohort", segment.alias("segment"))
-        .agg(F.count(F.lit(1)).alias("authors"))
-    )
-    spark = cohort_lines.sparkSession
-    segments = spark.createDataFrame([(s,) for s in SEGMENTS], "segment string")
-    grid = counts.select("cohort").distinct().crossJoin(F.broadcast(segments))
-    filled = grid.join(counts, on=["cohort", "segment"], how="left").fillna(0, ["authors"])
-    totals = filled.groupBy("cohort").agg(F.sum("authors").alias("_all"))
-    return (
-        filled.join(totals, on="cohort")
-        .withColumn("authors", F.col("authors").cast("bigint"))
-        .withColumn("pct", F.lit(100.0) * F.col("authors") / F.col("_all"))
-        .drop("_all")
+    segments = F.array(*[F.struct(F.lit(s).alias("segment"), F.col(s).alias("authors")) for s in SEGMENTS])
+    return sizes.select("cohort", "_all", F.inline(segments)).select(
+        "cohort", "segment", "authors", (F.lit(100.0) * F.col("authors") / F.col("_all")).alias("pct")
     )
 
 

@@ -89,13 +89,9 @@ def words_over_months(monthly: DataFrame, months: DataFrame) -> DataFrame:
     Every (kind, cohort) of ``monthly`` gets a row, 0 when none of its months
     is chosen; a month listed under two periods counts once.
     """
-    chosen = months.select("month").distinct()
-    picked = monthly.join(chosen, on="month", how="left_semi")
-    sums = picked.groupBy("kind", "cohort").agg(F.sum("words").alias("words"))
-    groups = monthly.select("kind", "cohort").distinct()
-    return groups.join(sums, on=["kind", "cohort"], how="left").select(
-        "kind", "cohort", F.coalesce(F.col("words"), F.lit(0)).cast("bigint").alias("words")
-    )
+    chosen = months.select("month").distinct().withColumn("_chosen", F.lit(True))
+    words = F.coalesce(F.sum(F.when(F.col("_chosen"), F.col("words"))), F.lit(0))
+    return monthly.join(chosen, "month", "left").groupBy("kind", "cohort").agg(words.cast("bigint").alias("words"))
 
 
 def top_terms(freq_by_month: DataFrame, k: int = 25) -> DataFrame:

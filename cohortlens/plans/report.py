@@ -94,7 +94,7 @@ def report_tables(spark: SparkSession, folder: str, bases: dict[str, DataFrame])
         [(c, b) for c in cohorts.COHORTS for b in (False, True)], "cohort string, uses_both boolean"
     )
     observed = cells.join(counts, ["cohort", "uses_both"], "left").fillna(0, ["observed"])
-    out["chi_square_kind_use"] = distribution.chi_square_2x2(observed, "cohort", "uses_both")
+    out["chi_square_kind_use"] = distribution.chi_square(observed, [], "cohort", "uses_both")
     out["ecdf_post_counts_by_cohort"] = distribution.ecdf(
         by_author.select(*GROUP, F.col("n").alias("value")), GROUP, "value"
     )

@@ -16,7 +16,7 @@ from cohortlens.session import fresh_folder
 from cohortlens.sources.dumps import POST_COLUMNS, QUARANTINE_COLUMNS
 from cohortlens.sources.store import POST_SCHEMA
 from cohortlens.sources.tables import read_table
-from cohortlens.streaming import dumps
+from cohortlens.streaming import dumps, recent
 
 
 def table_files(folder: str, name: str) -> str:
@@ -66,3 +66,10 @@ def stream_lexicon_rate_by_community(spark: SparkSession, folder: str) -> DataFr
     lines = folder_line_stream(spark, folder)
     _run([dumps.start_lexicon_rate(lines, lexicon, f"{root}/result", f"{root}/checkpoint")])
     return spark.read.parquet(f"{root}/result").select("kind", "community", "hits", "tokens", "rate")
+
+
+def stream_recent_activity(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-recent")
+    roster = cohorts.clean_roster(read_table(spark, folder, "roster"))
+    _run([recent.start_recent_activity(folder_line_stream(spark, folder), roster, f"{root}/result", f"{root}/checkpoint")])
+    return recent.recent_activity(spark, f"{root}/result")

@@ -222,7 +222,7 @@ def chi_square_kind_use(spark: SparkSession, folder: str) -> DataFrame:
     observed = cells.join(counts, on=["cohort", "uses_both"], how="left").select(
         "cohort", "uses_both", F.coalesce(F.col("observed"), F.lit(0)).alias("observed")
     )
-    return distribution.chi_square_2x2(observed, "cohort", "uses_both")
+    return distribution.chi_square(observed, [], "cohort", "uses_both")
 
 
 # ------------------------------------------------------------------- time

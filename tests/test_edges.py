@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.operators.distribution import chi_square_2x2
+from cohortlens.operators.distribution import chi_square
 from cohortlens.operators.sketches import approx_distinct
 from cohortlens.plans import outputs
 from cohortlens.session import fresh_folder
@@ -46,7 +46,7 @@ def test_a_rewritten_report_drops_earlier_series(spark):
 @pytest.mark.parametrize("cells", [[3, 4, 0, 0], [0, 0, 0, 0]])
 def test_chi_square_without_expected_counts(spark, cells):
     rows = [(r, c, n) for (r, c), n in zip([("a", 0), ("a", 1), ("b", 0), ("b", 1)], cells, strict=True)]
-    for row in chi_square_2x2(spark.createDataFrame(rows, "r string, c int, observed long"), "r", "c").collect():
+    for row in chi_square(spark.createDataFrame(rows, "r string, c int, observed long"), [], "r", "c").collect():
         assert (row.statistic, row.dof, row.p_value, row.critical, row.reject) == (None,) * 5
 
 

@@ -3,6 +3,8 @@
 import random
 
 import pandas as pd
+import math
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -171,12 +173,30 @@ def test_log_histogram_vector(spark):
 def test_chi_square_vectors(spark, table, statistic, p):
     rows = [(r, c, table[r][c]) for r in range(2) for c in range(2)]
     df = spark.createDataFrame(rows, "r int, c int, observed long")
-    out = distribution.chi_square_2x2(df, "r", "c").first()
+    out = distribution.chi_square(df, [], "r", "c").first()
     assert out.statistic == pytest.approx(statistic, abs=1e-6)
     assert out.p_value == pytest.approx(p, rel=1e-3)
     assert out.dof == 1 and out.critical == pytest.approx(3.841459, abs=1e-6)
 
 
+def test_chi_square_of_larger_tables(spark):
+    """Published critical values, and tables of different sizes in one run."""
+    tables = {
+        "2x3": [[10, 20, 30], [20, 20, 20]], "2x24": [[5 + i % 3 for i in range(24)], [7] * 24],
+        "11x11": [[1 + (i * j) % 4 for i in range(11)] for j in range(11)], "1x3": [[4, 5, 6]],
+    }
+    rows = [(t, r, c, n) for t, cells in tables.items() for r, line in enumerate(cells) for c, n in enumerate(line)]
+    got = distribution.chi_square(spark.createDataFrame(rows, "t string, r int, c int, observed long"), ["t"], "r", "c").collect()
+    assert len(got) == len(rows)
+    tests = {r.t: r for r in got}
+    assert (tests["2x3"].dof, tests["2x3"].reject) == (2, False)
+    assert tests["2x3"].statistic == pytest.approx(16 / 3) and tests["2x3"].p_value == pytest.approx(math.exp(-8 / 3), abs=1e-12)
+    for name, dof, critical in (("2x3", 2, 5.991465), ("2x24", 23, 35.172462), ("11x11", 100, 124.342113)):
+        assert tests[name].dof == dof and tests[name].critical == pytest.approx(critical, abs=1e-6)
+    one = tests["1x3"]
+    assert (one.dof, one.statistic, one.p_value, one.critical, one.reject) == (0, None, None, None, None)
+
+
 def test_parse_time_keys_round_trip(spark):
     from cohortlens.functions.time import parse_time_key, series_month_label
 

@@ -15,9 +15,9 @@ from compare import assert_same_rows
 from cohortlens.operators import cohorts
 from cohortlens.plans import study
 from cohortlens.session import checkpoint_root
-from cohortlens.sources import store
+from cohortlens.sources import parts, store
 from cohortlens.sources.tables import read_table
-from cohortlens.streaming import dumps
+from cohortlens.streaming import dumps, recent
 
 
 @pytest.fixture()
@@ -105,6 +105,30 @@ def test_hourly_stream_survives_restarts(spark, odd, workdir):
     assert_same_rows(study.posts_by_hour(spark, odd).toPandas(), got.toPandas(), "posts_by_hour")
 
 
+def test_recent_activity_closes_days_and_survives_restarts(spark, odd, workdir):
+    """Dumps arrive in order, one or a few at a time; each run starts anew from its checkpoint."""
+    from cohortlens.plans import streams
+
+    months = months_of(odd)
+    like_c, like_s = read_table(spark, odd, "comments"), read_table(spark, odd, "submissions")
+    roster, landing = cohorts.clean_roster(read_table(spark, odd, "roster")), workdir / "landing"
+    held = []
+    for batch in (months[:9], *([m] for m in months[9:14]), months[14:]):
+        land_by_month(spark, odd, landing, "comments", batch)
+        land_by_month(spark, odd, landing, "submissions", batch)
+        lines = dumps.line_stream(
+            dumps.dump_stream(spark, str(landing / "comments"), like_c), dumps.dump_stream(spark, str(landing / "submissions"), like_s)
+        )
+        query = recent.start_recent_activity(lines, roster, str(workdir / "result"), str(workdir / "cp"))
+        query.awaitTermination()
+        slots = parts.read_parts(spark, parts.current(spark, str(workdir / "result")), "days", recent.COUNTS).count()
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"] / slots)
+    expected = streams.stream_recent_activity(spark, odd).toPandas()
+    got = recent.recent_activity(spark, str(workdir / "result")).select(*expected.columns).toPandas()
+    assert_same_rows(expected, got, "recent")
+    assert held[5] < 0.5  # five of fourteen months can still change
+
+
 def check_merged(spark, folder, merged):
     posts = study.ingest_post_dumps(spark, folder).toPandas()
     latest = posts.groupby(["kind", "post_id"]).month.max().rename("latest").reset_index()
