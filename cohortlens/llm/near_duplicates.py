@@ -4,21 +4,23 @@ A text is the set of its stretches of five words, weighted by how often they
 occur.  Every stretch arrives at the registers of a signature like a Poisson
 process with its weight as rate; a register keeps the first to arrive.  Two
 texts agree in a register with a probability that is their weighted (probability)
-Jaccard similarity.  Texts that agree in all registers of some band are
-candidates; candidates are verified on their whole sets of stretches.
+Jaccard similarity.  Texts that agree in all registers of some band are candidates.
+Candidates form clusters, chains of shared bands included; inside a cluster all texts are
+verified on their whole sets of stretches.  So each text is sent to one task, whatever
+the number of bands it shares.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.groups import compare_in_groups, components, stacked
+from cohortlens.llm.groups import components
 from cohortlens.session import saved
 from cohortlens.sources.tables import read_table
 
@@ -26,11 +28,8 @@ WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Agreeing registers from which two candidates are verified: four standard
-#: deviations below what the least similarity leads to expect.
-LEAST_AGREEING = int(REGISTERS * LEAST_SIMILARITY - 4 * (REGISTERS * LEAST_SIMILARITY * (1 - LEAST_SIMILARITY)) ** 0.5)
-#: Counters of a text's stretches, from which two sets are known to differ by at least so many.
-COUNTERS = 256
+#: Texts of a cluster that are verified in one task.
+BLOCK = 1024
 #: Texts that are signed at once.
 TEXTS = 400
 MIX, STEP = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
@@ -106,28 +105,21 @@ def packed(stretch: np.ndarray) -> np.ndarray:
     return np.unique(stretch >> np.uint64(32)).astype("<u4")
 
 
-def counters(own: np.ndarray) -> bytes:
-    """How many stretches fall to each counter (modulo 256), and how many there are."""
-    return np.bincount(own % COUNTERS, minlength=COUNTERS).astype(np.uint8).tobytes() + np.array([len(own)], "<u4").tobytes()
-
-
 def signed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key``, ``content`` (equal for equal stretches), ``bands`` and ``marks``: a byte for each register, then the counters."""
+    """``doc_id``, ``key``, ``content`` (equal for equal stretches) and ``bands``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in (batch.slice(start, TEXTS) for start in range(0, batch.num_rows, TEXTS)):
                 own = [stretches(text.as_py()) for text in some["text"]]
-                winners = signatures(own)
                 content = [int(scrambled(stretch + STEP).sum().view(np.int64)) for stretch, _ in own]
-                marks = [row.tobytes() + counters(packed(x)) for row, (x, _) in zip(winners.astype(np.uint8), own, strict=True)]
                 yield pa.record_batch(
                     [some["doc_id"], some["key"], pa.array(content, pa.int64()),
-                     pa.array(list(bands(winners)), pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                    ["doc_id", "key", "content", "bands", "marks"],
+                     pa.array(list(bands(signatures(own))), pa.list_(pa.int64()))],
+                    ["doc_id", "key", "content", "bands"],
                 )
 
-    return docs.select("doc_id", "key", "text").mapInArrow(sign, "doc_id long, key long, content long, bands array<long>, marks binary")
+    return docs.select("doc_id", "key", "text").mapInArrow(sign, "doc_id long, key long, content long, bands array<long>")
 
 
 def stretch_sets(docs: DataFrame) -> DataFrame:
@@ -143,57 +135,75 @@ def stretch_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "content long, own binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose sets of stretches have at least ``least`` in common."""
+def links_among(texts: Sequence[tuple], least: float) -> list[tuple[int, int]]:
+    """Pairs of different groups with at least ``least`` of their stretches in common.
+
+    ``texts`` are (content, group, block, set).  Once a pair links two groups, these
+    count as one, so no more pairs are returned than there are texts.  Texts of equal
+    blocks aren't compared, unless their block is null."""
+    sets = [np.frombuffer(own, "<u4") for *_, own in texts]
+    sizes = np.array([len(own) for own in sets])
+    ends = np.cumsum(sizes)
+    stretch = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    groups, blocks = np.array([t[1] for t in texts]), [t[2] for t in texts]
+    apart = None if blocks[0] is None else np.array(blocks)
+    pairs, held = [], np.zeros(stretch.max() + 1, np.int32)
+    for i in range(len(texts) - 1):
+        own = stretch[ends[i] - sizes[i] : ends[i]]
+        held[own] = 1
+        common = np.add.reduceat(held[stretch[ends[i] :]], ends[i:-1] - ends[i])
+        held[own] = 0
+        near = common >= least * (sizes[i] + sizes[i + 1 :] - common)
+        if apart is not None:
+            near &= apart[i + 1 :] != apart[i]
+        for j in np.flatnonzero(near) + i + 1:
+            if groups[i] != groups[j]:
+                pairs.append((texts[i][0], texts[j][0]))
+                groups[groups == groups[j]] = groups[i]
+    return pairs
+
+
+def verified(texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) inside each task's texts; a task is told by ``cluster``, ``low`` and ``high``."""
+    task = ["cluster", "low", "high"]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for one, other in zip(batch["one"], batch["other"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), "<u4") for v in (one, other))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                good.append(common >= least * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, own in groupby(rows, lambda row: row[:3]):
+            pairs = links_among([row[3:] for row in own], least)
+            if pairs:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*pairs, strict=True)], ["a", "b"])
 
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-        .select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
+        texts.select(*task, "content", "grp", "block", "own").repartition(parts, *task).sortWithinPartitions(*task)
+        .mapInArrow(check, "a long, b long")
     )
 
 
-def closest_in_other_groups(members: DataFrame, most: int, least: float) -> DataFrame:
-    """For each text ``a``, up to ``most`` texts ``b`` of other groups in its band, those that agree with it most.
-
-    Left out are the texts in ``tried``, those that agree too little to reach the
-    least similarity, and those whose counters show that their sets differ too much."""
-
-    def closest(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        groups, ids = others["grp"].to_numpy(), others["content"].to_numpy()
-        marks, counts, sizes = parts(others)
-        pairs = []
-        for content, group, tried, mark, count, size in zip(own["content"], own["grp"], own["tried"], *parts(own), strict=True):
-            agreeing = (marks == mark).sum(axis=1)
-            near = np.flatnonzero((groups != group) & (agreeing >= LEAST_AGREEING))
-            if tried is not None:
-                near = near[~np.isin(ids[near], tried)]
-            apart = np.abs((counts[near] - count).view(np.int8).astype(np.int16)).sum(axis=1)
-            near = near[apart <= (sizes[near] + size) * (1 - least) / (1 + least) + 1e-6]
-            pairs += [(content, ids[i]) for i in near[np.lexsort((ids[near], -agreeing[near]))][:most]]
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
-
-    def parts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        marks, counts, sizes = np.split(stacked(rows["marks"], np.uint8), [REGISTERS, REGISTERS + COUNTERS], axis=1)
-        return marks, counts, np.ascontiguousarray(sizes).view("<u4")[:, 0].astype(float)
-
-    def compare(low: pd.DataFrame, high: pd.DataFrame) -> pd.DataFrame:
-        if not len(low) or not len(high):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        if low["_own"].iloc[0] == high["_own"].iloc[0]:
-            return closest(low, high)
-        return pd.concat([closest(low, high), closest(high, low)])
-
-    return compare_in_groups(members, "band", "content", compare, "a long, b long").distinct()
+def linked_contents(members: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``root`` of all linked texts, for ``members`` (content, cluster, own).
+
+    A large cluster is dealt into blocks, each with the cluster's first text in it.  If
+    that leaves several groups, texts of different blocks and groups are compared too,
+    one task for each two blocks."""
+    sizes = saved(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "cluster-blocks")
+    members = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = members.withColumn("low", F.explode(F.when(F.col("content") == F.col("cluster"), every).otherwise(F.array("block"))))
+    alone = first.withColumn("high", F.col("low")).withColumn("grp", F.col("content")).withColumn("block", F.lit(None).cast("int"))
+    links = saved(verified(alone, least), "near-links")
+    roots = components(links)
+
+    large = members.where("blocks > 1").join(roots.toDF("content", "root"), "content", "left").withColumn("grp", F.coalesce("root", "content"))
+    mixed = saved(large.groupBy("cluster").agg(F.min("grp").alias("one"), F.max("grp").alias("other")).where("one != other"), "mixed-clusters")
+    if mixed.isEmpty():
+        return roots
+    crossed = (
+        large.join(mixed.select("cluster"), "cluster").withColumn("across", F.explode(every)).where("across != block")
+        .withColumn("low", F.least("block", "across")).withColumn("high", F.greatest("block", "across"))
+    )
+    return components(links.unionByName(saved(verified(crossed, least), "near-links")))
 
 
 def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -201,10 +211,7 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
 
     Documents are in one group if a chain of texts links them, each sharing at
     least ``least`` of its stretches of five words with the next.  Texts with
-    equal stretches are compared once.  In each band all texts are compared with
-    one of them; if that leaves several groups in a band, each text is compared with
-    those of other groups too, the closest first, until it is linked to them or none
-    is left that could be similar enough.
+    equal stretches are compared once.
 
     A null text is an empty one; texts without words match only if they are
     equal.  Rows that share a doc_id are kept or not together; rows without one
@@ -216,52 +223,16 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     contents = saved(
         marked.groupBy("content").agg(F.min("key").alias("key"), F.min("doc_id").alias("first_id")), "equal-documents"
     )
-    in_bands = saved(marked.select("content", F.explode("bands").alias("band")).distinct(), "bands")
+    in_bands = marked.select("content", F.explode("bands").alias("band"))
     hubs = saved(
-        in_bands.groupBy("band").agg(F.min("content").alias("hub"), F.count("*").alias("texts")).where("texts > 1"), "band-hubs"
-    )
-    shared = saved(in_bands.join(hubs, "band").select("band", "content", "hub"), "shared-bands")
-    compared = saved(
-        shared.where("content != hub").select(F.col("hub").alias("a"), F.col("content").alias("b")).distinct(), "hub-pairs"
+        in_bands.groupBy("band").agg(F.min("content").alias("hub"), F.max("content").alias("last")).where("hub != last").select("band", "hub"),
+        "band-hubs",
     )
+    clusters = components(in_bands.join(hubs, "band").where("content != hub").select("hub", "content")).toDF("content", "cluster")
 
-    in_some_band = saved(shared.select("content").distinct().join(contents.select("content", "key"), "content"), "banded-documents")
-    texts = keyed.join(in_some_band.select("key"), "key")
-    sets = saved(stretch_sets(texts).groupBy("content").agg(F.first("own").alias("own")), "stretch-sets")
-    marks = saved(
-        marked.join(in_some_band, ["content", "key"]).groupBy("content").agg(F.first("marks").alias("marks")), "banded-signatures"
-    )
-    links = saved(verified(compared, sets, least), "near-links")
-    roots, members, tried, most = components(links), None, None, 1
-    while True:
-        # Bands may still hold texts of several groups.  Each text goes on to the closest ones
-        # outside its group that it hasn't tried, to more of them each time, until none is left.
-        if members is None:
-            grouped = saved(
-                shared.join(roots.toDF("content", "root"), "content", "left")
-                .select("band", "content", F.coalesce("root", "content").alias("grp")), "grouped-bands",
-            )
-            mixed = saved(
-                grouped.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("texts"))
-                .where("low != high and texts > 2").select("band"), "mixed-bands",
-            )
-            members = grouped.join(mixed, "band").join(marks, "content")
-        if tried is None:
-            untried = members.withColumn("tried", F.lit(None).cast("array<long>"))
-        else:
-            lists = saved(tried.groupBy(F.col("a").alias("content")).agg(F.collect_set("b").alias("tried")), "tried-texts")
-            untried = members.join(lists, "content", "left")
-        closest = saved(closest_in_other_groups(untried, most, least), "closest-texts")
-        if closest.isEmpty():
-            break
-        tried, most = closest if tried is None else tried.unionByName(closest), 4 * most
-        pairs = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = saved(pairs.join(compared, ["a", "b"], "left_anti"), "new-pairs")
-        compared = compared.unionByName(pairs)
-        more = saved(verified(pairs, sets, least), "near-links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots, members = components(links), None
+    in_some_band = saved(contents.join(clusters, "content").select("key"), "banded-documents")
+    sets = stretch_sets(keyed.join(in_some_band, "key")).groupBy("content").agg(F.first("own").alias("own"))
+    roots = linked_contents(saved(sets.join(clusters, "content"), "stretch-sets"), least)
 
     of_content = saved(
         contents.join(roots.withColumnRenamed("node", "content"), "content", "left")

@@ -7,8 +7,9 @@ import re
 import numpy as np
 
 from cohortlens.llm.embedding_duplicates import link_embeddings
-from cohortlens.llm.fingerprints import anchors, compare_with_next, likeness
+from cohortlens.llm.fingerprints import anchors, compare_with_next, fingerprint, likeness
 from cohortlens.llm.groups import components
+from cohortlens.llm import near_duplicates
 from cohortlens.llm.near_duplicates import group_near_duplicates
 
 
@@ -41,6 +42,15 @@ def test_anchors_depend_on_their_own_text_only():
     assert len(inside) > 40 and all(two[p + shift] == h for p, h in inside.items())
 
 
+def test_short_texts_differ():
+    """Each has a fingerprint of its own, also where no anchor lies in it."""
+    rng = random.Random(2)
+    texts = ["hello", "cat", "two words", "é"] + ["".join(rng.choices("abcdefgh ", k=rng.randrange(1, 30))) for _ in range(300)]
+    prints = {t: fingerprint(t) for t in texts}
+    assert all(prints.values()) and len(set(prints.values())) == len(set(texts))
+    assert likeness(prints["hello"], prints["cat"]) == 0 and likeness(fingerprint(""), prints["cat"]) == 0
+
+
 def test_comparison_with_the_next_document(spark):
     rng = random.Random(4)
     rows = [(i * 7, prose(rng, rng.randrange(1, 90))) for i in range(60)] + [(1000, None), (1001, ""), (1002, "é😀"), (1003, "x" * 40_000)]
@@ -94,6 +104,21 @@ def test_near_duplicates_behind_closer_texts_that_fail(spark):
     assert got == {i: 0 if i == 13 else i for i in range(26)}
 
 
+def test_clusters_of_many_blocks(spark, monkeypatch):
+    """Groups that lie in several blocks are still linked, through any text and not only the first."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(31)
+    base = prose(rng, 300).split()
+    rows, words = [], list(base)
+    for step in range(60):  # each text differs a little from the one before, the last ones wholly from the first
+        rows.append((step, " ".join(words)))
+        words[5 * step : 5 * step + 5] = prose(rng, 5).split()
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows + [(100, "another text of its own that nothing else resembles")], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in group_near_duplicates(docs).collect()}
+    assert got == {i: 0 for i in range(60)} | {100: 100}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
