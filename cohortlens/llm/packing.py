@@ -2,9 +2,9 @@
 
 A document's token count is cut into pieces whose lengths are powers of two:
 as many pieces of the full sequence length as fit, then the binary digits of
-the rest.  Every piece is a training sequence of its own, and batches are drawn
-from sequences of equal length, so no sequence holds two documents and none is
-padded.
+the rest.  Every piece is a training sequence of its own.  Pieces are gathered by
+length, and a batch holds sequences of one length only, so no sequence holds two
+documents and none is padded.
 
 Tokenizing costs more than everything else here.  The tokenizer treats the text
 between two white spaces on its own, so each task keeps the ids of the strings
@@ -19,10 +19,12 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,8 +34,11 @@ from cohortlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-#: Strings kept with their ids in one Python worker; beyond that it starts anew.
-KEPT_STRINGS = 1_000_000
+#: Memory for strings kept with their ids in one Python worker; beyond that it starts anew.
+#: Besides its letters and ids, each takes about so many bytes.
+KEPT_BYTES, BYTES_EACH = 100_000_000, 250
+#: Texts whose ids are held at once, and tokens after which a batch of equal lengths leaves.
+TEXTS, BATCH_TOKENS = 200, 1 << 16
 #: Texts with these are tokenized whole: marks of special tokens, and control
 #: characters that Python counts as white space and the tokenizer does not.
 WHOLE = re.compile("<\\||[\x1c-\x1f]")
@@ -60,9 +65,11 @@ class WordTokenizer:
         self.parts = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.ids: dict[str, bytes] = {}
         self.part_ids: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn(self, strings: list[str]) -> None:
         model, known = self.tokenizer.model, self.part_ids
+        self.held += sum(BYTES_EACH + 6 * len(string) for string in strings)
         others = []
         for string in strings:
             if not LATIN.fullmatch(string):
@@ -91,9 +98,10 @@ class WordTokenizer:
             try:
                 yield b"".join(map(self.ids.__getitem__, strings))
             except KeyError:
-                if len(self.ids) > KEPT_STRINGS:
+                if self.held > KEPT_BYTES:
                     self.ids.clear()
                     self.part_ids.clear()
+                    self.held = 0
                 self._learn([s for s in dict.fromkeys(strings) if s not in self.ids])
                 yield b"".join(map(self.ids.__getitem__, strings))
 
@@ -117,8 +125,9 @@ def pack_documents(
     """One row for each sequence.
 
     Columns: ``doc_id``; ``start``, the document's ids before the piece;
-    ``length``, a power of two up to ``longest``, by which batches are formed;
-    ``ids`` (little-endian unsigned 32-bit); ``doc_tokens``; ``sequence_id``.
+    ``length``, a power of two up to ``longest``; ``ids`` (little-endian unsigned
+    32-bit); ``doc_tokens``; ``batch_id``, the same for sequences of equal length that
+    make up a batch of about ``BATCH_TOKENS`` ids; ``sequence_id``.
 
     A null text counts as empty: its only id is ``end_id``.  Repeated rows are
     packed once for each row.  No rows give no sequences.  Other columns,
@@ -129,19 +138,29 @@ def pack_documents(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_for(tokenizer_path)
-        for batch in batches:
-            rows = []
-            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+        buckets: dict[int, list[tuple]] = {}
+        batch_ids = count(TaskContext.get().partitionId() << 33)
+
+        def full(least: int) -> Iterator[pa.RecordBatch]:
+            for length in [n for n, own in buckets.items() if n * len(own) >= least]:
+                own = buckets.pop(length)
+                columns = [*zip(*own, strict=True), [next(batch_ids)] * len(own)]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema)
+
+        for some in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            doc_ids, texts = (c.to_pylist() for c in some.columns)
             for doc_id, ids in zip(doc_ids, tokenizer.encode(texts), strict=True):
                 ids += end
                 start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
-                    rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
+                    own = ids[4 * start : 4 * (start + length)]
+                    buckets.setdefault(length, []).append((doc_id, start, length, own, len(ids) // 4))
                     start += length
-            if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types, strict=True)], schema)
+            yield from full(BATCH_TOKENS)
+        yield from full(0)
 
-    out = StructType([docs.schema["doc_id"], *StructType.fromDDL("start long, length long, ids binary, doc_tokens long")])
+    columns = "start long, length long, ids binary, doc_tokens long, batch_id long"
+    out = StructType([docs.schema["doc_id"], *StructType.fromDDL(columns)])
     schema = to_arrow_schema(out)
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -161,4 +180,5 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
+        "batch_id",
     )

@@ -30,6 +30,7 @@ def test_round_trip(spark):
         assert r.length == len(r.ids) // 4 <= 4096 and r.length & (r.length - 1) == 0
         pieces[r.doc_id].append(r)
     assert len({r.sequence_id for r in rows}) == len(rows)
+    assert len({(r.batch_id, r.length) for r in rows}) == len({r.batch_id for r in rows})
     for i, text in enumerate(TEXTS):
         expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         own = sorted(pieces[i], key=lambda r: r.start)
