@@ -44,6 +44,8 @@ ASSIGNMENT = NAME + r"(?:\"[^\"\r\n]+(?=\")|'[^'\r\n]+(?=')|[\"']?[^\s\"']++(?:[
 #: Signs that end a sentence or a bracket rather than a value without quotes.
 CLOSING = r"(?<=.)[,;.)\]}>]+$"
 NEAR = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
+#: One word of a text, as it stands in a sentence.
+WORD = r"^\p{L}\p{Ll}*$"
 #: Numbers, addresses and placeholders.
 PLAIN = r"^[0-9.+/_~\-]+=*$|^[A-Za-z0-9.\-]+\.[a-z]{2,6}(/|$)|(.)\2{5,}"
 #: Share of the distinct texts that a word must be in to count as known, and how many at least.
@@ -54,24 +56,38 @@ TREES, DEPTH = 30, 6
 FEATURES = ["length", "digits", "upper", "changes", "hexadecimal", "covered", "slashes", "dots", "near"]
 
 
+def places(text: F.Column, pattern: str) -> F.Column:
+    """``value`` and ``start`` of every match: the text between matches tells how far each lies from the start."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    step = lambda at, gap: at + F.length(gap["between"]) + F.length(gap["found"])
+    none = F.array().cast("array<struct<value: string, start: bigint>>")
+
+    def add(sofar: F.Column, gap: F.Column) -> F.Column:
+        match = F.struct(gap["found"].alias("value"), (sofar["at"] + F.length(gap["between"])).alias("start"))
+        return F.struct(step(sofar["at"], gap).alias("at"), F.concat(sofar["matches"], F.array(match)).alias("matches"))
+
+    gaps = F.arrays_zip(between.alias("between"), found.alias("found"))
+    return F.aggregate(gaps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("matches")), add, lambda sofar: sofar["matches"])
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``value``, ``start`` (characters before it) and ``before`` for each candidate in a text."""
+    """``doc_id``, ``value``, ``start`` (characters before it) and ``before`` for each place of a candidate in a text."""
     text = F.col("text")
 
-    def place(value: F.Column, start: F.Column) -> F.Column:
-        first = F.greatest(start - BEFORE, F.lit(0))
-        return F.struct(value.alias("value"), start.cast("long").alias("start"), F.substring(text, first + 1, start - first).alias("before"))
-
-    def assigned(whole: F.Column) -> F.Column:
-        name = F.regexp_extract(whole, f"^{NAME}[\"']?", 0)
-        value = F.substring(whole, F.length(name) + 1, F.length(whole))
+    def assigned(match: F.Column) -> F.Column:
+        name = F.regexp_extract(match["value"], f"^{NAME}[\"']?", 0)
+        value = F.substring(match["value"], F.length(name) + 1, F.length(match["value"]))
         value = F.when(name.rlike("[\"']$"), value).otherwise(F.regexp_replace(value, CLOSING, ""))
-        return place(value, F.instr(text, whole) - 1 + F.length(name))
+        return F.struct(value.alias("value"), (match["start"] + F.length(name)).alias("start"))
+
+    def with_before(match: F.Column) -> F.Column:
+        start = match["start"].cast("int")
+        first = F.greatest(start - BEFORE, F.lit(0))
+        return F.struct(match["value"].alias("value"), match["start"].alias("start"), F.substring(text, first + 1, start - first).alias("before"))
 
-    found = lambda pattern: F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    named = F.transform(found(ASSIGNMENT), assigned)
-    others = F.transform(found(CANDIDATE), lambda value: place(value, F.instr(text, value) - 1))
-    return docs.select("doc_id", F.inline(F.array_union(named, others)))
+    found = F.array_union(F.transform(places(text, ASSIGNMENT), assigned), places(text, CANDIDATE))
+    return docs.select("doc_id", F.inline(F.transform(found, with_before)))
 
 
 def without_candidates(text: str) -> F.Column:
@@ -117,19 +133,29 @@ def with_features(findings: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def given_away() -> F.Column:
-    """1 for findings that their form shows to be secrets, 0 for those it shows not to be, else null."""
+    """1 for findings that their form shows to be secrets, 0 for those it shows not to be, else null.
+
+    A known word isn't a secret, whatever stands before it.  Another plain word after a colon
+    may be the next of a sentence ("The secret: Kellerman knew"), so it tells nothing."""
     issued = F.col("value").rlike("|".join(ISSUED))
     plain = F.col("value").rlike(PLAIN) | F.col("before").endswith("@")
     assigned = F.col("before").rlike(ASSIGNED)
-    return F.when(issued, 1.0).when(plain, 0.0).when(assigned, 1.0).when(F.col("covered") >= 0.7, 0.0)
+    word = F.col("value").rlike(WORD)
+    known = word & ((F.col("covered") >= 1) | (F.length("value") < 3))
+    sentence = word & F.col("before").rlike(r":\s+$")
+    return (
+        F.when(issued, 1.0).when(plain | known, 0.0).when(sentence, F.lit(None)).when(assigned, 1.0)
+        .when(F.col("covered") >= 0.7, 0.0)
+    )
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``value``, ``start``, ``score`` and ``secret`` for each candidate.
 
     ``labelled``, if given: ``value``, ``before`` (the text before it) and
-    ``label`` (1: a secret) of earlier findings.  A value that a text repeats is
-    one finding, at its first place, and one more where it is first assigned to a name.  A null text has none.  If all labels are
+    ``label`` (1: a secret) of earlier findings.  A value that a text repeats is one
+    finding at each place, judged by the words before that place.  Repeated rows have
+    their findings once for each row.  A null text has none.  If all labels are
     equal or there are none, no forest can be grown: labelled findings then score
     0 or 1, and others 0.5, which counts as a secret.  Other columns aren't read."""
     found = saved(with_features(saved(candidates(docs), "candidates"), docs), "findings")

@@ -50,6 +50,29 @@ def test_assigned_values_of_any_form(spark):
         assert before.endswith("the hunter22") and value not in after and after.endswith("after")
 
 
+def test_ordinary_words_stay(spark):
+    """Sentences with words like "secret:", among made-up passwords that the forest learns from."""
+    sentences = [
+        "The secret: the harbour opens at nine and the boats leave the pier",
+        "A token: a small coin that the harbour gave the boats", "Password: the harbour knows",
+    ]
+    rows = [(i, f"the harbour and a boat {i} leave at nine, password=h{i * 7919}unter{i}") for i in range(40)]
+    rows += [(100 + i, text) for i, text in enumerate(sentences)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in without_secrets(docs, scan_secrets(docs)).collect()}
+    assert [clean[100 + i] for i in range(3)] == sentences
+    assert all(clean[i].endswith("password=[secret]") for i in range(40))
+
+
+def test_every_place_of_a_value(spark):
+    key = "Zk39dLq8vXw2Rt5b"  # made up
+    text = f"é {key} then token={key}, and again {key}"
+    rows = [(i, text) for i in range(2)] + [(5, "a plain-file-name-22 here")]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where(f"value = '{key}'").collect()
+    at = [i for i in range(len(text)) if text.startswith(key, i)]
+    assert sorted((r.doc_id, r.start) for r in found) == [(i, start) for i in range(2) for start in at]
+
+
 def test_urls(spark):
     link = '<a href="https://bad.example.net/fr/1">x</a>'
     pages = [
