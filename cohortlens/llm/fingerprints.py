@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def joined(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the text's anchors; a shorter text is one anchor."""
+    """Positions and hashes of the text's anchors; a text without any is itself one anchor."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if not len(codes):
         return np.zeros(0, np.int64), codes
@@ -50,6 +51,8 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     for step in (1, 2, 4, 1):  # the least of 2, 4, 8 and 9 neighbours
         least = np.minimum(least[:-step], least[step:])
     at = np.flatnonzero((inner[: len(least)] == least) | (inner[LENGTH - INNER :] == least))
+    if not len(at):
+        return np.zeros(1, np.int64), np.frombuffer(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "<u8")
     return at, whole[at]
 
 

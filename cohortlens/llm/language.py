@@ -7,7 +7,6 @@ to three characters, counted over the whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -37,7 +36,6 @@ SAMPLE = 1000
 FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def family_of(language: str) -> str:
@@ -105,7 +103,7 @@ class LanguageModel:
         return best, shares[best] if len(names) > 1 else 1.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.families or not LETTER.search(text):
+        if not text or not self.families or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         told = dict(zip(self.pairs, (letter_sequences(text) @ self.weights + self.offsets).tolist(), strict=True))
         family, sure = self._vote(sorted(self.families), told)

@@ -14,7 +14,7 @@ WORDS = {  # a few common words of each language, to make texts from
     "es": "los para con una como pero más este porque cuando también casa siempre agua donde hacia",
 }
 # Made-up text with nothing to learn from: null, empty, no letters, one very long.
-ODD = [(9001, None, "en"), (9002, "", "en"), (9003, "12 !? 34", "de"), (9004, "der und " * 30_000, None)]
+ODD = [(9001, None, "en"), (9002, "", "en"), (9003, "12 !? 34", "de"), (9004, "der und " * 30_000, None), (9005, "½ ² ① Ⅷ", "de")]
 
 
 def texts(count, seed):
@@ -29,7 +29,7 @@ def test_languages(spark):
     docs = spark.createDataFrame(rows + ODD, schema).selectExpr("*", "'x' lang_pred", "1 score")
     got = {r.doc_id: r for r in predict_languages(docs, model).collect()}
     assert sum(got[i].lang_pred == lang for i, _, lang in rows) >= 196
-    assert [got[i].lang_pred for i in (9001, 9002, 9003, 9004)] == ["und", "und", "und", "de"]
+    assert [got[i].lang_pred for i in (9001, 9002, 9003, 9004, 9005)] == ["und", "und", "und", "de", "und"]
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
