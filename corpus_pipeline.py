@@ -21,7 +21,9 @@ from cohortlens.sources.tables import read_table
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half, by a model of the labelled ones."""
     model = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    # Numbered, so that no column of the documents can share the name of the score.
+    numbered = docs.toDF(*[c if c == "text" else str(i) for i, c in enumerate(docs.columns)])
+    return toxicity.score_toxicity(numbered, model).where("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
