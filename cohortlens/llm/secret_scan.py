@@ -103,10 +103,9 @@ def with_features(findings: DataFrame, docs: DataFrame) -> DataFrame:
     pieces = findings.select("value").distinct().select("value", F.explode(parts).alias("word"))
     asked = saved(pieces, "finding-words")
     words = F.array_distinct(F.split(F.lower(without_candidates("text")), "[^a-z]+"))
-    texts = docs.select(F.xxhash64("text").alias("copy"), words.alias("words")).groupBy("copy").agg(F.first("words").alias("words"))
-    counted = saved(
-        texts.select(F.explode(F.array_union(F.array(F.lit("")), "words")).alias("word"))  # "" is in every text
-        .where("word = '' or length(word) >= 3").groupBy("word").agg(F.count("*").alias("texts")), "word-counts",
+    pairs = docs.select(F.xxhash64("text").alias("copy"), F.explode(F.array_union(F.array(F.lit("")), F.coalesce(words, F.array().cast("array<string>")))).alias("word"))
+    counted = saved(  # "" is in every text
+        pairs.where("word = '' or length(word) >= 3").distinct().groupBy("word").agg(F.count("*").alias("texts")), "word-counts"
     )
     all_texts = counted.where("word = ''").select((F.col("texts") * KNOWN_SHARE).alias("least"))
     known = counted.where(F.col("texts") >= KNOWN_IN).join(F.broadcast(all_texts), F.col("texts") >= F.col("least")).select("word")
