@@ -182,6 +182,21 @@ def lookalike_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return active.join(placed, "author", "left").select("author", "fold", "percentile")
 
 
+def lookalike_fold_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean percentile of each fold of the held-out accounts, and of all of them (``fold`` 'all')."""
+    judged = lookalike_holdout_evaluation(spark, folder)
+    return judged.rollup("fold").agg(F.count("*").alias("accounts"), F.avg("percentile").alias("percentile")).select(
+        F.coalesce(F.col("fold").cast("string"), F.lit("all")).alias("fold"), "accounts", "percentile"
+    )
+
+
+def term_trend_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The trends of ``term_trend_baseline`` as one series for each cohort."""
+    freq = F.array(*[F.struct(F.lit(c).alias("cohort"), F.col(f"{c}_freq").alias("freq")) for c in (FLAGGED, BASELINE)])
+    both = term_trend_baseline(spark, folder)
+    return both.select("kind", "period", "month", "series", "name", F.inline(freq))
+
+
 def term_trend_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly frequency of the chosen stems and topics in both cohorts' text, zero-filled."""
     from cohortlens.operators.temporal import trend_months

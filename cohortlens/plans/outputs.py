@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from cohortlens.plans import study
+from cohortlens.plans import behaviour, comparison, study
 from cohortlens.sources import files
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
 from cohortlens.sources.tables import study_tables
@@ -64,15 +64,25 @@ OUTPUTS: dict[str, Layout] = {
     "topic_trend": Layout(("month", "freq"), ("kind", "topic", "period")),
     "community_trend": Layout(("month", "freq"), ("kind", "community", "period")),
     "community_group_trend": Layout(("month", "freq"), ("kind", "topic", "period")),
+    "matched_rate_strata": Layout(
+        ("stratum", "flagged_authors", "flagged_rate", "baseline_authors", "baseline_rate"), ("kind",), ("kind", "stratum")
+    ),
+    "lookalike_fold_percentiles": Layout(("fold", "accounts", "percentile"), order_by=("fold",)),
+    "term_trend_by_cohort": Layout(("month", "freq"), ("kind", "cohort", "series", "name", "period")),
+    "audit_dumps": Layout(
+        ("month", "lines", "repeated_lines", "seen_before", "rejected_lines", "late_lines", "early_lines", "empty_days"),
+        ("kind",), ("kind", "month"),
+    ),
 }
 
 
-def write_outputs(spark: SparkSession, folder: str, out_dir: str, names=None) -> list[str]:
+def write_outputs(spark: SparkSession, folder: str, out_dir: str, names=None, replace: bool = True) -> list[str]:
+    """Write the named reports, or all; with ``replace=False`` a report whose folder exists stops the run."""
     written = []
     for name in names or sorted(OUTPUTS):
         layout = OUTPUTS[name]
-        df = getattr(study, name)(spark, folder)
-        files.write_tsv(df, f"{out_dir}/{name}", layout.columns, layout.partition_by, layout.order_by)
+        report = next(getattr(plan, name) for plan in (study, comparison, behaviour) if hasattr(plan, name))
+        files.write_tsv(report(spark, folder), f"{out_dir}/{name}", layout.columns, layout.partition_by, layout.order_by, replace)
         written.append(name)
     return written
 

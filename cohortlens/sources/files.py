@@ -28,7 +28,7 @@ def read_metrics_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_vocabulary_csv(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("sep", ";").option("header", True).csv(path)
+    df = spark.read.option("sep", ";").option("header", True).option("escape", "\"").csv(path)
     return df.select("vocabulary", "variant_of")
 
 
@@ -48,13 +48,16 @@ def write_tsv(
     columns: Sequence[str],
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
+    replace: bool = True,
 ) -> None:
-    """Write ``columns`` as headerless tab-separated lines, replacing all earlier output."""
+    """Write ``columns`` as headerless tab-separated lines, replacing all earlier output.
+
+    With ``replace=False`` a folder that exists stops the job before anything is written."""
     out = df.select(*partition_by, *order_by, _tsv_line(columns))
     if order_by:
         out = out.orderBy(*order_by)
     out = out.select(*partition_by, "value")
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.text(path)

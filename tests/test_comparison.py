@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
@@ -74,3 +75,43 @@ def test_baseline_trend_holds_the_flagged_trends(spark, folder):
         expected = getattr(study, report)(spark, folder).toPandas()
         got = both[both.series == series][["kind", "period", "month", "name", "flagged_n", "flagged_freq"]]
         assert_same_rows(expected, got.set_axis(expected.columns, axis=1), report)
+
+
+def plain_rates(folder):
+    """Lexicon rate, posts and cohort of each author with tokens, by kind."""
+    names, posts = brute.roster(folder), Counter((line["kind"], line["author"]) for line in brute.lines(folder))
+    rates = brute.lexicon_rate(folder, "author")
+    return [(r.kind, "flagged" if r.author in names else "baseline", posts[r.kind, r.author], r.rate) for r in rates.itertuples()]
+
+
+def test_matched_rates(spark, folder):
+    strata = defaultdict(lambda: {"flagged": [], "baseline": []})
+    for kind, cohort, n, rate in plain_rates(folder):
+        strata[kind, n.bit_length() - 1][cohort].append(rate)
+    rows = []
+    for kind in ("comment", "submission"):
+        own = [s for (k, _), s in strata.items() if k == kind]
+        matched = [s for s in own if s["flagged"] and s["baseline"]]
+        total = sum(len(s["flagged"]) for s in matched)
+        spread = lambda x: statistics.variance(x) / len(x) if len(x) > 1 else 0
+        error = sum((len(s["flagged"]) / total) ** 2 * (spread(s["flagged"]) + spread(s["baseline"])) for s in matched)
+        rows.append((
+            kind, total, sum(len(s["baseline"]) for s in matched), sum(len(s["flagged"]) for s in own) - total,
+            sum(sum(s["flagged"]) for s in matched) / total,
+            sum(len(s["flagged"]) / total * statistics.mean(s["baseline"]) for s in matched), error**0.5,
+        ))
+    columns = ["kind", "flagged_authors", "baseline_authors", "unmatched_flagged", "flagged_rate", "baseline_rate", "std_error"]
+    assert_same_rows(pd.DataFrame(rows, columns=columns), comparison.matched_rate_comparison(spark, folder).toPandas())
+
+
+def test_rates_of_flagged_communities(spark, folder):
+    names, lines = brute.roster(folder), defaultdict(list)
+    for line in brute.lines(folder):
+        lines[line["kind"], line["community"]].append(line["author"] in names)
+    rates = defaultdict(lambda: ([], []))
+    for r in brute.lexicon_rate(folder, "community").itertuples():
+        own = lines[r.kind, r.community]
+        rates[r.kind][2 * sum(own) <= len(own)].append(r.rate)
+    rows = [(k, len(a), len(b), *brute.ks(a, b)) for k, (a, b) in rates.items() if a and b]
+    got = comparison.ks_lexicon_rates_by_community(spark, folder).toPandas()
+    assert_same_rows(pd.DataFrame(rows, columns=["kind", "n1", "n2", "d", "p"]), got)

@@ -4,9 +4,10 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from compare import assert_same_rows
-from cohortlens.plans import outputs, study
+from cohortlens.plans import comparison, outputs, study
 from cohortlens.session import checkpoint_root
 from cohortlens.sources import files
 
@@ -33,6 +34,33 @@ def test_metric_tsv_round_trip(spark, data_dir, out):
     assert files.read_metrics_tsv(spark, f"{out}/score_by_community", "key string, n bigint").count() == len(expected)
 
 
+def test_an_existing_folder_can_be_refused(spark, data_dir, out):
+    folder = str(data_dir / "odd")
+    outputs.write_outputs(spark, folder, out, ["audit_dumps"], replace=False)
+    first = read_lines(f"{out}/audit_dumps")
+    with pytest.raises(AnalysisException):
+        outputs.write_outputs(spark, folder, out, ["audit_dumps"], replace=False)
+    assert read_lines(f"{out}/audit_dumps") == first and first[0].split("\t")[0] == "2016-02"
+
+
+def test_outputs_of_the_comparisons(spark, data_dir, out):
+    """Every stratum, and one series for each kind, cohort, stem or topic, and period."""
+    folder = str(data_dir / "odd")
+    outputs.write_outputs(spark, folder, out, ["matched_rate_strata", "term_trend_by_cohort"])
+    strata = comparison.matched_rate_strata(spark, folder).count()
+    assert len(read_lines(f"{out}/matched_rate_strata")) == strata
+    both = comparison.term_trend_baseline(spark, folder).toPandas()
+    series = [p for p in Path(f"{out}/term_trend_by_cohort").rglob("period=*") if p.is_dir()]
+    assert len(series) == 2 * len(both.groupby(["kind", "series", "name", "period"]))
+    assert len(read_lines(f"{out}/term_trend_by_cohort")) == 2 * len(both)
+
+
+def test_vocabulary_with_quoted_and_empty_fields(spark, tmp_path):
+    (tmp_path / "v.csv").write_text('category;vocabulary;variant_of\na;"one; two";\n;"say ""x""";base\n;naïve;""\n')
+    rows = [tuple(r) for r in files.read_vocabulary_csv(spark, str(tmp_path / "v.csv")).collect()]
+    assert rows == [("one; two", None), ('say "x"', "base"), ("naïve", None)]
+
+
 def test_sorted_word_lists(spark, data_dir, out):
     folder = str(data_dir / "sf0.01")
     outputs.write_outputs(spark, folder, out, ["normalize_lexicon", "build_vocabulary"])
