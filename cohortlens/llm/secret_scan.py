@@ -103,9 +103,15 @@ def with_features(findings: DataFrame, docs: DataFrame) -> DataFrame:
     pieces = findings.select("value").distinct().select("value", F.explode(parts).alias("word"))
     asked = saved(pieces, "finding-words")
     words = F.array_distinct(F.split(F.lower(without_candidates("text")), "[^a-z]+"))
-    pairs = docs.select(F.xxhash64("text").alias("copy"), F.explode(F.array_union(F.array(F.lit("")), F.coalesce(words, F.array().cast("array<string>")))).alias("word"))
-    counted = saved(  # "" is in every text
-        pairs.where("word = '' or length(word) >= 3").distinct().groupBy("word").agg(F.count("*").alias("texts")), "word-counts"
+    # Each copy of a text counts as its share of the copies, so only what repeats is joined and no text is shuffled.
+    copy = F.xxhash64("text").alias("copy")
+    repeated = saved(docs.select(copy).groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-texts")
+    shares = docs.select(copy, words.alias("words")).join(repeated, "copy", "left").select(
+        (1.0 / F.coalesce("copies", F.lit(1))).alias("share"),
+        F.explode(F.array_union(F.array(F.lit("")), F.coalesce("words", F.array().cast("array<string>")))).alias("word"),  # "" is in every text
+    )
+    counted = saved(
+        shares.where("word = '' or length(word) >= 3").groupBy("word").agg(F.round(F.sum("share")).cast("long").alias("texts")), "word-counts"
     )
     all_texts = counted.where("word = ''").select((F.col("texts") * KNOWN_SHARE).alias("least"))
     known = counted.where(F.col("texts") >= KNOWN_IN).join(F.broadcast(all_texts), F.col("texts") >= F.col("least")).select("word")
