@@ -53,7 +53,7 @@ OUTPUTS: dict[str, Layout] = {
     "weighted_rate_by_author": Layout(("author", "weighted"), ("kind",)),
     "weighted_rate_by_community": Layout(("community", "weighted"), ("kind",)),
     "term_frequency": Layout(("stem", "n"), ("kind", "cohort")),
-    "term_frequency_by_month": Layout(("stem", "n"), ("kind", "month", "cohort")),
+    "term_frequency_by_month": Layout(("cohort", "stem", "n"), ("kind", "month")),
     "word_count_by_cohort": Layout(("cohort", "words"), ("kind",)),
     "word_count_by_cohort_month": Layout(("cohort", "words"), ("kind", "month")),
     "posts_by_hour": Layout(("clock_hour", "n"), ("kind", "cohort")),
