@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 import brute
 import porter_check
 from compare import assert_same_rows
-from cohortlens.operators import bootstrap, history, networks, phrases, sessions, shifts
+from cohortlens.operators import bootstrap, copies, history, networks, phrases, sessions, shifts
 from cohortlens.plans import behaviour, study
 from cohortlens.session import fresh_folder
 from cohortlens.sources import parts
@@ -224,3 +225,38 @@ def test_scores_as_of_any_month(spark):
     assert sorted(((r.post_id, r.month, r.score) for r in got), key=str) == [(1, "2016-01", None), (1, "2016-03", 5), (1, "2016-09", None), (8, "2016-03", None)]
     with pytest.raises(ValueError):
         history.add_versions(spark, path, as_rows(["2016-02"]).withColumn("month", F.lit("2016-05")))
+
+
+def plain_copies(names, lines):
+    """``lines``: author, raw time and texts of each line."""
+    posted = defaultdict(list)
+    for author, raw, texts in lines:
+        for text in {" ".join(brute.tokens(t)) for t in texts} - {""}:
+            posted[text].append((author, int(raw) if re.fullmatch("[0-9]{1,12}", raw or "") else None))
+    rows = []
+    for text, by in posted.items():
+        authors = {a for a, _ in by}
+        if len(authors) > 1:
+            utc, first = min(((t, a.encode()) for a, t in by if t is not None), default=(None, None))
+            rows.append((text, text.count(" ") + 1, len(by), len(authors), len(authors & names), first and first.decode(), utc))
+    return pd.DataFrame(rows, columns=["text", "tokens", "posts", "authors", "flagged_authors", "first_author", "first_utc"])
+
+
+def test_copied_texts(spark, folder):
+    lines = [(line["author"], line["raw"], [t for _, t in line["fields"]]) for line in brute.lines(folder)]
+    assert_same_rows(plain_copies(brute.roster(folder), lines), behaviour.copied_texts(spark, folder).toPandas())
+
+
+def test_copies_across_fields_and_odd_times(spark):
+    """Made-up lines: marks and case differ, one line has a text twice, times tie, fail or are missing."""
+    rows = [
+        ("Zoe", "50", "Vote NOW!", None, None), ("ann", "50", None, "vote, now", "Vote now"), ("ann", "x", "vote\nnow", None, None),
+        ("bob", None, "no time", None, None), ("ann", "1e3", None, None, "No time."), ("bob", "7", "alone", "?!", ""), ("bob", "8", "alone", None, None),
+        ("é", "9", None, None, None), ("z", "60", "é 1", None, None), ("é", "60", "É... 1", None, None),
+    ]
+    lines = spark.createDataFrame(rows, "author string, raw_created_utc string, body string, title string, selftext string")
+    expected = plain_copies({"ann"}, [(a, raw, [t for t in texts if t]) for a, raw, *texts in rows])
+    assert len(expected) == 3
+    roster = spark.createDataFrame([("ann",)], "author string")
+    assert_same_rows(expected, copies.copied_texts(lines, roster).toPandas())
+    assert copies.copied_texts(lines.limit(0), roster).count() == 0
