@@ -29,6 +29,10 @@ BUCKETS = 1 << 22
 #: Terms with the most to say about the label, and documents that must have them.
 TERMS = 1024
 LEAST_DOCUMENTS = 3
+#: Frequent terms whose pairs are looked at, and documents that must have both of a pair.
+PAIRED, LEAST_TOGETHER = 2048, 20
+#: Chi-square that a pair must have beyond its two terms; by chance, one pair of 10^11 has as much.
+LEAST_SURPLUS = 45.0
 FACTORS = 4
 BEGINNINGS = (3, 4, 5, 6)
 WORD = re.compile(r"\w+")
@@ -45,18 +49,35 @@ def text_terms(text: str | None) -> list[int]:
     return sorted({t for w in set(WORD.findall((text or "").lower())) for t in word_terms(w)})
 
 
+def dependence(present: np.ndarray, with_label: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Chi-square of the label and what ``present`` documents have, ``with_label`` of them toxic."""
+    expected = present * toxic.mean()
+    return (with_label - expected) ** 2 / (expected * (1 - present / (len(toxic) + 1)) * (1 - toxic.mean()) + 1e-9)
+
+
+def telling_pairs(terms: list[np.ndarray], toxic: np.ndarray, buckets: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """Those of the buckets that tell more about the label together than the two apart."""
+    x = np.array([np.isin(buckets, own, assume_unique=True) for own in terms], np.float32)
+    together = x.T @ x
+    surplus = dependence(together, x[toxic > 0].T @ x[toxic > 0], toxic) - gain[:, None] - gain
+    surplus[together < LEAST_TOGETHER] = 0
+    best = surplus.max(axis=1, initial=0)
+    first = np.argsort(-best, kind="stable")[:TERMS]
+    return buckets[first[best[first] >= LEAST_SURPLUS]]
+
+
 def telling_terms(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The buckets whose presence and the label depend most on each other (chi-square)."""
+    """The buckets whose presence and the label depend most on each other, alone or in pairs."""
     every = np.concatenate([*terms, np.zeros(0, np.int64)]).astype(np.int64)
     marked = np.repeat(toxic, [len(t) for t in terms])
     buckets, at = np.unique(every, return_inverse=True)
     present = np.bincount(at, minlength=len(buckets)).astype(float)
     with_label = np.bincount(at, weights=marked, minlength=len(buckets))
-    expected = present * toxic.mean()
-    gain = (with_label - expected) ** 2 / (expected * (1 - present / (len(toxic) + 1)) * (1 - toxic.mean()) + 1e-9)
+    gain = dependence(present, with_label, toxic)
     gain[present < LEAST_DOCUMENTS] = 0
     best = np.argsort(-gain, kind="stable")[:TERMS]
-    return np.sort(buckets[best[gain[best] > 0]])
+    frequent = np.sort(np.argsort(-present, kind="stable")[:PAIRED])
+    return np.union1d(buckets[best[gain[best] > 0]], telling_pairs(terms, toxic, buckets[frequent], gain[frequent]))
 
 
 @dataclass

@@ -81,8 +81,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Personalised PageRank: ``kind``, ``host``, ``score``.
 
-    ``seeds`` (kind, host, score) sum to 1 for each kind, ``edges`` (kind, src,
-    dst, share) to 1 for each source; what reaches a host without edges ends there."""
+    Scores start at and return to ``seeds`` (kind, host, score); ``edges`` (kind, src,
+    dst, share) sum to 1 for each source.  What reaches a host without edges ends there."""
     scores = seeds
     for step in range(1, STEPS + 1):
         moved = (
@@ -114,12 +114,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
         "ruled-pages",
     )
 
-    seeds = (
-        ruled.where("ruled is not null").groupBy("host", "ruled").agg(F.count("*").alias("pages"))
-        .select(F.when(F.col("ruled") == "allow", "trust").otherwise("distrust").alias("kind"), "host", "pages")
-    )
-    totals = seeds.groupBy("kind").agg(F.sum("pages").alias("total"))
-    seeds = saved(seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("score")), "seed-hosts")
+    # Both kinds are counted in pages, so an allowed page weighs as much as a blocked one however many there are of each.
+    kind = F.when(F.col("ruled") == "allow", "trust").otherwise("distrust").alias("kind")
+    seeds = saved(ruled.where("ruled is not null").groupBy(kind, "host").agg(F.count("*").cast("double").alias("score")), "seed-hosts")
     links = saved(host_edges(pages.select(host.alias("host"), "html")), "host-links")
     both = links.withColumn("kind", F.lit("trust")).unionByName(
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit("distrust").alias("kind"))

@@ -1,9 +1,12 @@
 """Secret scan and URL filter on made-up rows; every key and password here is invented."""
 
 import random
+from collections import Counter
+
+import numpy as np
 
 from cohortlens.llm.secret_scan import scan_secrets, without_secrets
-from cohortlens.llm.url_trust import RULES, judge_pages
+from cohortlens.llm.url_trust import DAMPING, RULES, STEPS, judge_pages
 
 
 def test_secrets_are_found_and_replaced(spark):
@@ -92,3 +95,40 @@ def test_urls(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_pages(table, rules).collect()}
     assert got == {p[0]: p[3:] for p in pages}
     assert judge_pages(table.limit(0), rules).count() == 0
+
+
+def plain_doubt(pages, rules):
+    """Distrust less trust of each host, by whole matrices."""
+    links, start = Counter(), {"allow": Counter(), "block": Counter()}
+    for host, path, targets in pages:
+        links.update((host, t) for t in set(targets) if t != host)
+        fits = [(len(r), v) for v, r in rules for d, _, p in [r.partition("/")] if f".{host}".endswith(f".{d}") and path.startswith(f"/{p}")]
+        if fits:
+            start[max(fits)[1]][host] += 1
+    for host in {h for h, _, _ in pages if h.count(".") > 1}:
+        above = host.split(".", 1)[1]
+        links.update([(host, above), (above, host)])
+    hosts = sorted({h for pair in links for h in pair} | {h for h, _, _ in pages})
+    matrix = np.array([[links[a, b] for b in hosts] for a in hosts], float)
+    doubt = np.zeros(len(hosts))
+    for verdict, moves, sign in (("allow", matrix, -1), ("block", matrix.T, 1)):
+        share = moves / np.maximum(moves.sum(1, keepdims=True), 1)
+        seeds = np.array([start[verdict][h] for h in hosts], float)
+        scores = seeds
+        for _ in range(STEPS):
+            scores = DAMPING * scores @ share + (1 - DAMPING) * seeds
+        doubt += sign * scores
+    return dict(zip(hosts, doubt, strict=True))
+
+
+def test_trust_spreads_like_a_plain_pagerank(spark):
+    """Random made-up hosts and links; each page that no rule fits follows its host's doubt."""
+    rng = random.Random(4)
+    hosts = [f"{sub}h{i}.{top}" for i in range(12) for sub, top in [("", "com"), ("a.", "net"), ("", "org"), ("b.", "org")]]
+    pages = [(h, rng.choice(["/es/1", "/de/1", "/fr/"]), rng.choices(hosts, k=rng.randrange(4))) for h in rng.choices(hosts, k=150)]
+    rows = [(i, f"http://{h}{p}", "".join(f"<a href='//{t}/x'>" for t in links)) for i, (h, p, links) in enumerate(pages)]
+    rules = spark.createDataFrame([(r, v) for v, r in RULES], "rule string, verdict string")
+    got = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).where("rule is null").collect()
+    doubt = plain_doubt(pages, RULES)
+    assert {r.verdict for r in got} == {"allow", "block"}
+    assert all((r.verdict == "block") == (doubt[r.host] > 0) for r in got if abs(doubt[r.host]) > 1e-9 or doubt[r.host] == 0)
