@@ -107,12 +107,7 @@ def shuffle_into_shards(
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, with the size and checksum of its text."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    return shuffle_into_shards(read_table(spark, folder, "documents")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
