@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import cohorts
 from cohortlens.session import fresh_folder
-from cohortlens.sources.dumps import POST_COLUMNS, QUARANTINE_COLUMNS
+from cohortlens.sources.dumps import POST_COLUMNS
 from cohortlens.sources.store import POST_SCHEMA
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming import dumps, recent
@@ -45,19 +45,12 @@ def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(POST_SCHEMA).parquet(f"{root}/posts").select(*POST_COLUMNS)
 
 
-def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_folder(spark, "stream-ingest")
-    lines = folder_line_stream(spark, folder)
-    _run(dumps.start_ingest(lines, f"{root}/posts", f"{root}/quarantine", f"{root}/checkpoints"))
-    return spark.read.parquet(f"{root}/quarantine").select(*QUARANTINE_COLUMNS)
-
-
 def stream_posts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream-hours")
     roster = cohorts.clean_roster(read_table(spark, folder, "roster"))
     lines = folder_line_stream(spark, folder)
     _run([dumps.start_posts_by_hour(lines, roster, f"{root}/result", f"{root}/checkpoint")])
-    return spark.read.parquet(f"{root}/result").select("kind", "cohort", "clock_hour", "n")
+    return dumps.hourly_posts(spark, f"{root}/result")
 
 
 def stream_lexicon_rate_by_community(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +58,7 @@ def stream_lexicon_rate_by_community(spark: SparkSession, folder: str) -> DataFr
     lexicon = read_table(spark, folder, "lexicon")
     lines = folder_line_stream(spark, folder)
     _run([dumps.start_lexicon_rate(lines, lexicon, f"{root}/result", f"{root}/checkpoint")])
-    return spark.read.parquet(f"{root}/result").select("kind", "community", "hits", "tokens", "rate")
+    return dumps.lexicon_rates(spark, f"{root}/result")
 
 
 def stream_recent_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,14 +8,15 @@ without losing or repeating a line:
 * ``start_ingest`` appends accepted lines to a posts table and rejected
   lines to a quarantine table (two file sinks, exactly once).  There is no
   watermark: a late line (older ``created_utc``) is accepted like any other.
-* ``start_posts_by_hour`` and ``start_lexicon_rate`` keep running
-  aggregates in the state store (one row of state per key) and, after each
-  micro-batch, replace their result table with the complete, current
-  aggregate.  Rewriting the complete result is idempotent, so a batch that
-  is replayed after a failure leaves the same table.
-
-Static inputs (roster, lexicon) are joined to the streams as broadcast
-tables.
+* ``start_posts_by_hour`` keeps running counts in the state store (one row of
+  state per key) and writes all of them after each micro-batch.
+* ``start_lexicon_rate`` counts the tokens of each micro-batch, stems them once
+  counted, and adds the result to the stored totals.
+
+Results are written as new versions and then switched to, so that readers see
+them before a micro-batch or after it and nothing between.  A batch that comes
+again after a failure changes nothing.  Static inputs (roster, lexicon) are small
+tables, joined by Spark's own size check.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.text import stem_column
 from cohortlens.operators import cohorts, temporal
-from cohortlens.operators.lexicon import explode_tokens, field_tokens, single_token_stems
+from cohortlens.operators.lexicon import lexicon_rate, with_rate
 from cohortlens.sources.dumps import accepted_posts, dump_lines, rejected_lines
-
+from cohortlens.sources.parts import current, log_state, read_parts, write_parts
 
 OLDEST_FILE = "36500d"
+HOURS = "kind string, cohort string, clock_hour int, n long"
+TOTALS = "kind string, community string, hits long, tokens long"
 
 
 def dump_stream(spark: SparkSession, files: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
@@ -84,14 +86,6 @@ def start_ingest(
     return [posts, quarantine]
 
 
-def _replace_table(path: str, finish=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def start_posts_by_hour(
     lines: DataFrame,
     roster_names: DataFrame,
@@ -103,15 +97,25 @@ def start_posts_by_hour(
     """Posts per kind, cohort and UTC clock hour, kept current."""
     timed = cohorts.label_cohort(accepted_posts(lines), roster_names)
     counts = temporal.posts_by_hour(timed)
+
+    def replace(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        log_state(spark, result_path, current(spark, result_path), write_parts(batch, result_path, "hours", "kind"))
+
     return (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(result_path))
+        .foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(available_now, every))
         .start()
     )
 
 
+def hourly_posts(spark: SparkSession, result_path: str) -> DataFrame:
+    """What ``start_posts_by_hour`` has counted so far."""
+    return read_parts(spark, current(spark, result_path), "hours", HOURS)
+
+
 def start_lexicon_rate(
     lines: DataFrame,
     lexicon: DataFrame,
@@ -120,27 +124,28 @@ def start_lexicon_rate(
     available_now: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Lexicon hits, tokens and rate per kind and community, kept current.
-
-    In a stream the set of distinct tokens is not known in advance, so each
-    token occurrence is stemmed as it arrives (the gated stemming chain) and
-    matched against the broadcast lexicon stems.
-    """
+    """Lexicon hits and tokens per kind and community, kept current."""
     keys = ["kind", "community"]
-    occ = explode_tokens(field_tokens(lines, *keys), *keys)
-    stems = single_token_stems(lexicon).withColumn("_hit", F.lit(1))
-    probed = stem_column(occ).join(stems, on="stem", how="left")
-    counts = probed.groupBy(*keys).agg(
-        F.count("_hit").alias("hits"), F.count(F.lit(1)).alias("tokens")
-    )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("rate", F.col("hits") / F.col("tokens"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        """The totals lie in one part, named for the last batch in them."""
+        spark = batch.sparkSession
+        before = current(spark, result_path)
+        if str(batch_id) in before.parts("totals"):
+            return
+        both = read_parts(spark, before, "totals", TOTALS).unionByName(lexicon_rate(batch, lexicon, *keys).drop("rate"))
+        totals = both.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.sum("tokens").alias("tokens"))
+        new = write_parts(totals.withColumn("batch", F.lit(str(batch_id))), result_path, "totals", "batch")
+        log_state(spark, result_path, before, new, before.live)
 
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(result_path, finish))
+        lines.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(available_now, every))
         .start()
     )
+
+
+def lexicon_rates(spark: SparkSession, result_path: str) -> DataFrame:
+    """What ``start_lexicon_rate`` has counted so far, with the rate."""
+    return with_rate(read_parts(spark, current(spark, result_path), "totals", TOTALS))

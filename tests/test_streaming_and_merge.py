@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -84,10 +85,34 @@ def test_rate_stream_survives_restarts(spark, odd, workdir):
             lines, read_table(spark, odd, "lexicon"), str(workdir / "rates"), str(workdir / "cp")
         ).awaitTermination()
     expected = study.lexicon_rate_by_community(spark, odd)
-    got = spark.read.parquet(str(workdir / "rates")).select(*expected.columns)
+    got = dumps.lexicon_rates(spark, str(workdir / "rates")).select(*expected.columns)
     assert_same_rows(expected.toPandas(), got.toPandas(), "rates")
 
 
+def test_a_batch_that_comes_again_is_counted_once(spark, odd, workdir, monkeypatch):
+    """The run stops after the totals are logged and before the stream has noted the batch as done."""
+    like_c, like_s = read_table(spark, odd, "comments"), read_table(spark, odd, "submissions")
+    for name in ("comments", "submissions"):
+        land_by_month(spark, odd, workdir / "landing", name, months_of(odd))
+    log = dumps.log_state
+
+    def run():
+        lines = dumps.line_stream(*(dumps.dump_stream(spark, str(workdir / "landing" / n), s) for n, s in (("comments", like_c), ("submissions", like_s))))
+        dumps.start_lexicon_rate(lines, read_table(spark, odd, "lexicon"), str(workdir / "rates"), str(workdir / "cp")).awaitTermination()
+
+    def stop_after(*args):
+        log(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(dumps, "log_state", stop_after)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    run()
+    expected = study.lexicon_rate_by_community(spark, odd)
+    assert_same_rows(expected.toPandas(), dumps.lexicon_rates(spark, str(workdir / "rates")).select(*expected.columns).toPandas())
+
+
 def test_hourly_stream_survives_restarts(spark, odd, workdir):
     months = months_of(odd)
     like_c, like_s = read_table(spark, odd, "comments"), read_table(spark, odd, "submissions")
@@ -101,7 +126,7 @@ def test_hourly_stream_survives_restarts(spark, odd, workdir):
             dumps.dump_stream(spark, str(landing / "submissions"), like_s),
         )
         dumps.start_posts_by_hour(lines, roster, str(workdir / "result"), str(workdir / "cp")).awaitTermination()
-    got = spark.read.parquet(str(workdir / "result")).select("kind", "cohort", "clock_hour", "n")
+    got = dumps.hourly_posts(spark, str(workdir / "result"))
     assert_same_rows(study.posts_by_hour(spark, odd).toPandas(), got.toPandas(), "posts_by_hour")
 
 
