@@ -22,6 +22,8 @@ from cohortlens.sources.tables import read_table
 
 LENGTH, INNER = 16, 8
 SKETCH = 128
+#: Texts whose anchors are returned at once.
+TEXTS = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +58,25 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     return at, whole[at]
 
 
+def text_anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``position`` (characters before it) and ``anchor`` (its hash) of every anchor.
+
+    A passage has the same anchors at the same distances in every text, so equal
+    anchors of two texts show where the passage lies in each.  A null or empty text has
+    none.  Repeated rows have theirs once for each row.  Other columns aren't read."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            found = [anchors(text.as_py() or "") for text in some["text"]]
+            rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+            positions, marks = (np.concatenate(column) for column in zip(*found, strict=True))
+            columns = [some["doc_id"].take(pa.array(rows)), pa.array(positions), pa.array(marks.view(np.int64))]
+            yield pa.record_batch(columns, ["doc_id", "position", "anchor"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(find, "doc_id long, position long, anchor long")
+
+
 def fingerprint(text: str) -> str:
     """The smallest anchor hashes as hexadecimal digits, in order; empty for an empty text."""
     return np.unique(anchors(text)[1] >> np.uint64(32))[:SKETCH].astype(">u4").tobytes().hex()

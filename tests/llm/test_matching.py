@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 from cohortlens.llm.embedding_duplicates import link_embeddings
-from cohortlens.llm.fingerprints import anchors, compare_with_next, fingerprint, likeness
+from cohortlens.llm.fingerprints import anchors, compare_with_next, fingerprint, likeness, text_anchors
 from cohortlens.llm.groups import components
 from cohortlens.llm import near_duplicates
 from cohortlens.llm.near_duplicates import group_near_duplicates
@@ -42,6 +42,33 @@ def test_anchors_depend_on_their_own_text_only():
     assert len(inside) > 40 and all(two[p + shift] == h for p, h in inside.items())
 
 
+def test_anchors_show_where_a_passage_lies(spark):
+    """A short passage in two long texts is found at its place in each, and nothing else matches."""
+    rng = random.Random(6)
+    passage = prose(rng, 30)
+    texts = [prose(rng, words) + " " + passage + " " + prose(rng, 3000) for words in (4000, 100)]
+    rows = [(1, texts[0]), (2, texts[1]), (3, None), (4, ""), (5, "é"), (5, "é"), (None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' anchor", "0 position").repartition(3)
+    found = text_anchors(docs).collect()
+    one, two = ({r.anchor: r.position for r in found if r.doc_id == i} for i in (1, 2))
+    shared = one.keys() & two.keys()
+    assert len(shared) > 20
+    assert {one[a] - two[a] for a in shared} == {texts[0].index(passage) - texts[1].index(passage)}
+    assert {(r.position + texts[0].index(passage), r.anchor) for r in found if r.doc_id is None} <= {(p, a) for a, p in one.items()}
+    assert [r.doc_id for r in found if r.doc_id and r.doc_id > 2] == [5, 5]
+    assert text_anchors(docs.limit(0)).count() == 0
+
+
+def test_anchors_match_their_definition():
+    """Every stretch is looked at alone: a text of its 16 characters is an anchor at 0 or only by its whole hash."""
+    rng = random.Random(7)
+    text = prose(rng, 80)
+    found = dict(zip(*map(np.ndarray.tolist, anchors(text)), strict=True))
+    for at in range(len(text) - 15):
+        alone = anchors(text[at : at + 16])[1].tolist()
+        assert (found[at] in alone) if at in found else alone[0] not in found.values()
+
+
 def test_short_texts_differ():
     """Each has a fingerprint of its own, also where no anchor lies in it."""
     rng = random.Random(2)
