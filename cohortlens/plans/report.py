@@ -128,15 +128,15 @@ def report_tables(spark: SparkSession, folder: str, bases: dict[str, DataFrame])
         (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct"),
     )
     chosen = t.topic_members.where(F.col("member_type") == "community")
-    in_trend = flagged_months.join(F.broadcast(months.select("month").distinct()), "month", "left_semi")
+    in_trend = flagged_months.join(months.select("month").distinct(), "month", "left_semi")
     line_totals = in_trend.groupBy("kind").agg(F.sum("n").alias("total"))
     members = chosen.select(F.col("member").alias("community")).distinct()
     out["community_trend"] = terms.zero_filled_trend(
-        flagged_months.join(F.broadcast(members), "community", "left_semi"),
+        flagged_months.join(members, "community", "left_semi"),
         members, months, line_totals, "community",
     )
     groups = chosen.select("topic", F.col("member").alias("community")).distinct()
-    group_counts = flagged_months.join(F.broadcast(groups), "community").groupBy(
+    group_counts = flagged_months.join(groups, "community").groupBy(
         "kind", "month", "topic"
     ).agg(F.sum("n").alias("n"))
     out["community_group_trend"] = terms.zero_filled_trend(
@@ -230,11 +230,11 @@ def report_tables(spark: SparkSession, folder: str, bases: dict[str, DataFrame])
     flagged_terms = term_counts.where(F.col("cohort") == cohorts.FLAGGED).select("kind", "month", "stem", "n")
     chosen_stems = stems.select(F.col("member").alias("stem")).distinct()
     out["term_trend"] = terms.zero_filled_trend(
-        flagged_terms.join(F.broadcast(chosen_stems), "stem", "left_semi"),
+        flagged_terms.join(chosen_stems, "stem", "left_semi"),
         chosen_stems, months, word_totals, "stem",
     )
     topic_counts = flagged_terms.join(
-        F.broadcast(stems.select("topic", F.col("member").alias("stem")).distinct()), "stem"
+        stems.select("topic", F.col("member").alias("stem")).distinct(), "stem"
     ).groupBy("kind", "month", "topic").agg(F.sum("n").alias("n"))
     out["topic_trend"] = terms.zero_filled_trend(
         topic_counts, stems.select("topic"), months, word_totals, "topic"

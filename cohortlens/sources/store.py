@@ -3,7 +3,7 @@
 Posts lie in Parquet parts by ``kind`` and ``month`` (the dump month of the
 winning line).  A part is never changed: each merge writes new versions of the
 parts it touches, then appends one row to the log, which lists the live version
-of every part and the dump months merged so far.  That row is a single file, so
+of every part with its range of post ids and the dump months merged so far.  That row is a single file, so
 readers see the table before the merge or after it and nothing between.  A run
 that stops leaves the last logged state; the next one goes on with the first
 month not yet merged.  Earlier versions stay on disk for readers that hold them.
@@ -13,7 +13,8 @@ Merging a set of accepted lines:
 1. Candidates: per (kind, post_id) the line of the latest dump month among
    the new lines, by a ``max`` over a struct led by the month.
 2. Touched parts: those of the candidates' months, and those that hold one of
-   their keys.  Only key columns are read for this.
+   their keys.  Only key columns are read for this, and only of parts whose range
+   of post ids holds a new line's.  Ids rise over time, so most parts aren't opened.
 3. The touched parts are written anew as the winners of their stored rows and
    the candidates.  All other parts stay as they are.
 
@@ -36,7 +37,7 @@ from cohortlens.sources.dumps import POST_COLUMNS
 
 KEY = ["kind", "post_id"]
 PARTITIONS = ["kind", "month"]
-LOG_SCHEMA = "step int, merged array<string>, live array<struct<kind string, month string, version string>>"
+LOG_SCHEMA = "step int, merged array<string>, live array<struct<kind string, month string, version string, low bigint, high bigint>>"
 
 POST_SCHEMA = StructType([
     StructField("post_id", LongType()),
@@ -92,6 +93,14 @@ def merged_months(spark: SparkSession, path: str) -> set[str]:
     return set(_state(spark, path).merged)
 
 
+def _parts_in_reach(spark: SparkSession, live: Sequence[Row], posts: DataFrame) -> list[Row]:
+    """The live parts whose range of post ids holds the id of one of the posts, or isn't known."""
+    ranges = spark.createDataFrame([(i, p.kind, p.low, p.high) for i, p in enumerate(live)], "part int, kind string, low long, high long")
+    within = F.col("low").isNull() | F.col("post_id").between(F.col("low"), F.col("high"))
+    found = posts.select(*KEY).join(F.broadcast(ranges), "kind").where(within)  # kinds x dump months
+    return [live[r.part] for r in found.select("part").distinct().collect()]
+
+
 def merge_into(spark: SparkSession, path: str, accepted: DataFrame, months: Sequence[str] = ()) -> None:
     """Upsert accepted posts (``POST_COLUMNS``) into the table at ``path``.
 
@@ -100,7 +109,8 @@ def merge_into(spark: SparkSession, path: str, accepted: DataFrame, months: Sequ
     out = latest_per_key(accepted.select(*POST_COLUMNS))
     touched = set()
     if state.live:
-        held = read_posts(spark, path).join(accepted.select(*KEY).distinct(), KEY, "left_semi")
+        near = _read_parts(spark, path, _parts_in_reach(spark, state.live, accepted))
+        held = near.join(accepted.select(*KEY).distinct(), KEY, "left_semi")
         parts = held.select(*PARTITIONS).unionByName(accepted.select(*PARTITIONS)).distinct()
         touched = {(p.kind, p.month) for p in parts.collect()}  # kinds x dump months
     old = [p for p in state.live if (p.kind, p.month) in touched]
@@ -110,8 +120,9 @@ def merge_into(spark: SparkSession, path: str, accepted: DataFrame, months: Sequ
     written = f"{path}/posts/version={version}"
     # Rows are already spread by post id; a repartition by part would send a whole dump month to one task.
     out.select(*POST_SCHEMA.names).write.partitionBy(*PARTITIONS).parquet(written)
-    new = spark.read.schema(POST_SCHEMA).parquet(written).select(*PARTITIONS).distinct().collect()
-    live = [tuple(p) for p in state.live if p not in old] + [(p.kind, p.month, version) for p in new]
+    ids = F.min("post_id").alias("low"), F.max("post_id").alias("high")
+    new = spark.read.schema(POST_SCHEMA).parquet(written).groupBy(*PARTITIONS).agg(*ids).collect()
+    live = [tuple(p) for p in state.live if p not in old] + [(p.kind, p.month, version, p.low, p.high) for p in new]
     _log(spark, path, state.step + 1, sorted({*state.merged, *months}), live)
 
 

@@ -189,6 +189,30 @@ def test_merge_is_idempotent_and_resumes(spark, odd, workdir):
     check_merged(spark, odd, store.read_posts(spark, stepwise))
 
 
+def test_merging_later_posts_opens_no_earlier_parts(spark, workdir, monkeypatch):
+    def posts(month, *ids):
+        rows = [(i, "comment", month, f"{month} {i}") for i in ids]
+        some = spark.createDataFrame(rows, "post_id long, kind string, month string, body string")
+        return some.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in store.POST_SCHEMA if f.name not in some.columns])
+
+    path = str(workdir / "ranges")
+    store.merge_into(spark, path, posts("2016-02", 1, 2, 9))
+    store.merge_into(spark, path, posts("2016-03", 20, 30))
+    held = {file: file.read_bytes() for file in Path(path).glob("posts/*/*/month=2016-02/*.parquet")}
+    for file in held:
+        file.write_bytes(b"unreadable")  # so that any read of it fails
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="2016-02"):
+        patch.setattr(store, "_parts_in_reach", lambda session, live, new: live)
+        store.merge_into(spark, path, posts("2016-04", 30, 40))
+    store.merge_into(spark, path, posts("2016-04", 30, 40))
+    for file, content in held.items():
+        file.write_bytes(content)
+    store.merge_into(spark, path, posts("2016-05", 2, 5))
+    months = {r.post_id: (r.month, r.body) for r in store.read_posts(spark, path).collect()}
+    expected = {1: "2016-02", 2: "2016-05", 5: "2016-05", 9: "2016-02", 20: "2016-03", 30: "2016-04", 40: "2016-04"}
+    assert months == {i: (month, f"{month} {i}") for i, month in expected.items()}
+
+
 def test_stop_between_writing_and_logging_loses_nothing(spark, odd, workdir, monkeypatch):
     accepted = study.ingest_post_dumps(spark, odd)
     months = sorted(r.month for r in accepted.select("month").distinct().collect())[:6]
