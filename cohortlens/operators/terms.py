@@ -16,21 +16,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import stem_column, whitespace_words
+from cohortlens.functions.text import porter_stem, stem_column, whitespace_words
 from cohortlens.operators.lexicon import explode_tokens, field_tokens
 from cohortlens.operators.ranking import top_k
 from cohortlens.sources.dumps import KINDS
 
 
+#: A token is stemmed ahead if it is at least one in so many occurrences.
+FREQUENT = 500_000
+
+TOKEN_COLUMNS = ["kind", "post_id", "field", "pos", "token", "stem"]
+
+
+def _positions(lines: DataFrame) -> DataFrame:
+    """One row per token occurrence: kind, post_id, field, pos, token."""
+    fields = field_tokens(lines, "kind", "post_id")
+    exploded = fields.select("kind", "post_id", "field", F.posexplode_outer("toks").alias("pos", "token"))
+    return exploded.where(F.col("token").isNotNull())
+
+
+def stem_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Add the ``stem`` of each ``token``, where every occurrence keeps its row.
+
+    A few tokens make up most of a text.  Those that are one in ``FREQUENT``
+    occurrences or more are stemmed once and looked up in a broadcast table, which
+    so never has more than ``FREQUENT`` rows; all others are stemmed where they occur.
+    """
+    counts = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    frequent = counts.join(F.broadcast(total), F.col("n") * FREQUENT >= F.col("total")).select("token")
+    stems = stem_column(frequent, out="_known")
+    # In a lambda the rules stay out of the generated code, which they would make too long to be compiled.
+    own = F.transform(F.array("token"), porter_stem)[0]
+    probed = occurrences.join(F.broadcast(stems), on="token", how="left")
+    return probed.select(*occurrences.columns, F.coalesce("_known", own).alias("stem"))
+
+
 def token_table(lines: DataFrame) -> DataFrame:
     """One row per token occurrence: kind, post_id, field, pos, token, stem."""
-    fields = field_tokens(lines, "kind", "post_id")
-    exploded = fields.select("kind", "post_id", "field", F.posexplode_outer("toks").alias("pos", "token")).where(
-        F.col("token").isNotNull()
-    )
-    return stem_column(
-        exploded.select("kind", "post_id", "field", F.col("pos").cast("int").alias("pos"), "token")
-    )
+    return stem_column(_positions(lines)).select(*TOKEN_COLUMNS)
 
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:
@@ -39,14 +63,8 @@ def _stop_list(stop_words: DataFrame) -> DataFrame:
 
 def content_token_table(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``token_table`` without stop words; positions keep their gaps."""
-    fields = field_tokens(lines, "kind", "post_id")
-    exploded = fields.select("kind", "post_id", "field", F.posexplode_outer("toks").alias("pos", "token")).where(
-        F.col("token").isNotNull()
-    )
-    kept = exploded.join(_stop_list(stop_words), on="token", how="left_anti")
-    return stem_column(
-        kept.select("kind", "post_id", "field", F.col("pos").cast("int").alias("pos"), "token")
-    )
+    kept = _positions(lines).join(_stop_list(stop_words), on="token", how="left_anti")
+    return stem_occurrences(kept).select(*TOKEN_COLUMNS)
 
 
 def content_tokens(lines: DataFrame, stop_words: DataFrame, *keys: str) -> DataFrame:
