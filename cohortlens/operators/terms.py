@@ -54,7 +54,7 @@ def stem_occurrences(occurrences: DataFrame) -> DataFrame:
 
 def token_table(lines: DataFrame) -> DataFrame:
     """One row per token occurrence: kind, post_id, field, pos, token, stem."""
-    return stem_column(_positions(lines)).select(*TOKEN_COLUMNS)
+    return stem_occurrences(_positions(lines)).select(*TOKEN_COLUMNS)
 
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _indent(line: str) -> int:
     return m.start() if m else 0
 
 
-@pytest.mark.parametrize("name", ["term_frequency", "lexicon_rate_by_community", "term_trend", "content_token_table"])
+@pytest.mark.parametrize("name", ["term_frequency", "lexicon_rate_by_community", "term_trend", "content_token_table", "token_table"])
 def test_stems_are_computed_after_token_aggregation(spark, folder, name):
     lines = final_plan(getattr(study, name)(spark, folder)).splitlines()
     # Every operator evaluating a stemming step has a hash aggregation of
