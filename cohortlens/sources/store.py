@@ -10,13 +10,13 @@ month not yet merged.  Earlier versions stay on disk for readers that hold them.
 
 Merging a set of accepted lines:
 
-1. Candidates: per (kind, post_id) the line of the latest dump month among
-   the new lines, by a ``max`` over a struct led by the month.
-2. Touched parts: those of the candidates' months, and those that hold one of
-   their keys.  Only key columns are read for this, and only of parts whose range
+1. Disputed keys: (kind, post_id) with several lines, be they new or stored.
+   Only key columns are read for this, and of the stored parts only those whose range
    of post ids holds a new line's.  Ids rise over time, so most parts aren't opened.
-3. The touched parts are written anew as the winners of their stored rows and
-   the candidates.  All other parts stay as they are.
+2. Touched parts: those of the new lines' months, and those that hold a disputed key.
+3. The touched parts are written anew.  Rows whose key isn't disputed go straight from
+   the old files to the new ones; of all others the line of the latest dump month stays,
+   by a ``max`` over a struct led by the month.  All other parts stay as they are.
 
 Merging a dump twice, or several dumps in one step, gives the same table.
 """
@@ -33,6 +33,7 @@ from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from cohortlens.session import saved
 from cohortlens.sources.dumps import POST_COLUMNS
 
 KEY = ["kind", "post_id"]
@@ -62,6 +63,20 @@ def latest_per_key(posts: DataFrame) -> DataFrame:
     return posts.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in _VALUES])
 
 
+def _disputed_keys(keys: DataFrame) -> DataFrame:
+    """The keys that several lines have, with the ``months`` of these."""
+    months = F.collect_set("month").alias("months")
+    return keys.groupBy(*KEY).agg(F.count(F.lit(1)).alias("lines"), months).where("lines > 1").select(*KEY, "months")
+
+
+def _one_per_key(rows: DataFrame, disputed: DataFrame) -> DataFrame:
+    """``latest_per_key`` of the rows, which shuffles only those with a disputed key."""
+    keys = disputed.select(F.col("kind").alias("_kind"), F.col("post_id").alias("_post"))
+    same = F.col("kind").eqNullSafe(F.col("_kind")) & F.col("post_id").eqNullSafe(F.col("_post"))
+    settled = rows.join(keys, same, "left_anti").select(*POST_COLUMNS)
+    return settled.unionByName(latest_per_key(rows.join(keys, same, "left_semi")).select(*POST_COLUMNS))
+
+
 def _state(spark: SparkSession, path: str) -> Row:
     """The last row of the log."""
     try:
@@ -106,19 +121,20 @@ def merge_into(spark: SparkSession, path: str, accepted: DataFrame, months: Sequ
 
     ``months`` are the dump months that count as merged afterwards."""
     state = _state(spark, path)
-    out = latest_per_key(accepted.select(*POST_COLUMNS))
-    touched = set()
+    accepted = accepted.select(*POST_COLUMNS)
+    keys = accepted.select(*KEY, "month")
     if state.live:
         near = _read_parts(spark, path, _parts_in_reach(spark, state.live, accepted))
-        held = near.join(accepted.select(*KEY).distinct(), KEY, "left_semi")
-        parts = held.select(*PARTITIONS).unionByName(accepted.select(*PARTITIONS)).distinct()
-        touched = {(p.kind, p.month) for p in parts.collect()}  # kinds x dump months
+        keys = keys.unionByName(near.select(*KEY, "month"))
+    disputed = saved(_disputed_keys(keys), "disputed-keys")
+    parts = disputed.select("kind", F.explode("months").alias("month")).unionByName(accepted.select(*PARTITIONS))
+    touched = {(p.kind, p.month) for p in parts.distinct().collect()}  # kinds x dump months
     old = [p for p in state.live if (p.kind, p.month) in touched]
-    if old:
-        out = latest_per_key(_read_parts(spark, path, old).unionByName(out.select(*POST_COLUMNS)))
+    rows = _read_parts(spark, path, old).unionByName(accepted) if old else accepted
+    out = _one_per_key(rows, disputed)
     version = f"v{uuid.uuid4().hex[:12]}"
     written = f"{path}/posts/version={version}"
-    # Rows are already spread by post id; a repartition by part would send a whole dump month to one task.
+    # Rows stay in the tasks that read them; a repartition by part would send a whole dump month to one task.
     out.select(*POST_SCHEMA.names).write.partitionBy(*PARTITIONS).parquet(written)
     ids = F.min("post_id").alias("low"), F.max("post_id").alias("high")
     new = spark.read.schema(POST_SCHEMA).parquet(written).groupBy(*PARTITIONS).agg(*ids).collect()

@@ -213,6 +213,28 @@ def test_merging_later_posts_opens_no_earlier_parts(spark, workdir, monkeypatch)
     assert months == {i: (month, f"{month} {i}") for i, month in expected.items()}
 
 
+def test_merging_compares_only_lines_that_share_a_key(spark, workdir, monkeypatch):
+    def posts(month, *ids):
+        rows = [(i, "comment", month, f"{month} {i}") for i in ids]
+        some = spark.createDataFrame(rows, "post_id long, kind string, month string, body string")
+        return some.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in store.POST_SCHEMA if f.name not in some.columns])
+
+    path, compared, latest = str(workdir / "disputed"), [], store.latest_per_key
+
+    def noted(rows):
+        compared.append(sorted((r.month, r.post_id or 0) for r in rows.select("month", "post_id").collect()))
+        return latest(rows)
+
+    monkeypatch.setattr(store, "latest_per_key", noted)
+    store.merge_into(spark, path, posts("2016-02", 1, 2, 3, 3, None, None))
+    store.merge_into(spark, path, posts("2016-03", 2, 4, 5))
+    store.merge_into(spark, path, posts("2016-02", 2, 6))
+    assert compared[1:] == [[("2016-02", 2), ("2016-03", 2)]] * 2
+    merged = sorted((r.post_id or 0, r.month) for r in store.read_posts(spark, path).collect())
+    feb, mar = "2016-02", "2016-03"
+    assert merged == [(0, feb), (1, feb), (2, mar), (3, feb), (4, mar), (5, mar), (6, feb)]
+
+
 def test_stop_between_writing_and_logging_loses_nothing(spark, odd, workdir, monkeypatch):
     accepted = study.ingest_post_dumps(spark, odd)
     months = sorted(r.month for r in accepted.select("month").distinct().collect())[:6]
