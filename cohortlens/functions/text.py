@@ -40,7 +40,7 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 MAX_TOKEN_LENGTH = 255
 
 # Words separated by space, tab, line feed, carriage return or form feed.
-WHITESPACE_WORD_PATTERN = r"[^ \t\n\r\f]+"
+WHITESPACE_PATTERN = r"[ \t\n\r\f]+"
 
 # Only tokens made of at least three ASCII lower-case letters are stemmed;
 # every other token is its own stem.
@@ -209,13 +209,18 @@ def stem_column(df, token: str = "token", out: str = "stem"):
     return df.select(*[c for c in df.columns if c != work], F.explode(F.array(stem)).alias(out))
 
 
+def token_runs(text: Column) -> Column:
+    """Runs of letters and digits of a text as written; lower-cased and not too long they are its tokens."""
+    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+
+
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of a text, in order; NULL text gives NULL."""
-    raw = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-    lowered = F.transform(raw, lambda t: F.lower(t))
+    lowered = F.transform(token_runs(text), lambda t: F.lower(t))
     return F.filter(lowered, lambda t: F.length(t) <= MAX_TOKEN_LENGTH)
 
 
 def whitespace_words(text: Column) -> Column:
     """Number of whitespace-separated words; NULL or empty text gives 0."""
-    return F.coalesce(F.regexp_count(text, F.lit(WHITESPACE_WORD_PATTERN)), F.lit(0)).cast("long")
+    words = F.array_remove(F.split(text, WHITESPACE_PATTERN), "")
+    return F.coalesce(F.array_size(words), F.lit(0)).cast("long")

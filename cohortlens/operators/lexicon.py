@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import porter_stem, stem_column, tokens
+from cohortlens.functions.text import MAX_TOKEN_LENGTH, porter_stem, stem_column, token_runs, tokens
 from cohortlens.session import saved
 from cohortlens.sources.dumps import text_fields
 
@@ -96,39 +96,46 @@ def vocabulary_diff(vocabulary: DataFrame, stemmed: DataFrame) -> DataFrame:
 TEXT_TASKS = "cohortlens.text.tasks"
 
 
-def field_tokens(lines: DataFrame, *keep: str) -> DataFrame:
-    """Text fields of the lines with their token arrays (``toks``)."""
+def _dealt_fields(lines: DataFrame, *keep: str) -> DataFrame:
+    """Text fields of the lines, dealt to the tasks that cut them."""
     fields = text_fields(lines, *keep)
     tasks = lines.sparkSession.conf.get(TEXT_TASKS, None)
-    if tasks and not lines.isStreaming:
-        fields = fields.repartition(int(tasks))
-    return fields.select(*keep, "field", tokens(F.col("text")).alias("toks"))
+    return fields.repartition(int(tasks)) if tasks and not lines.isStreaming else fields
+
+
+def field_tokens(lines: DataFrame, *keep: str) -> DataFrame:
+    """Text fields of the lines with their token arrays (``toks``)."""
+    return _dealt_fields(lines, *keep).select(*keep, "field", tokens(F.col("text")).alias("toks"))
+
 
+def explode_tokens(lines: DataFrame, *keep: str) -> DataFrame:
+    """One row per token of the lines' text (column ``token``).
 
-def explode_tokens(fields: DataFrame, *keep: str) -> DataFrame:
-    """One row per token of ``toks`` (column ``token``).
+    Lower-casing comes after the explode, where it is part of the generated code
+    and takes a fraction of the time that it takes within an array.
 
     ``explode_outer`` plus a NULL filter instead of ``explode``: for a plain
     explode the optimizer infers a non-empty-array filter that would repeat
     the tokenization of every text.
     """
-    exploded = fields.select(*keep, F.explode_outer("toks").alias("token"))
-    return exploded.where(F.col("token").isNotNull())
+    runs = _dealt_fields(lines, *keep).select(*keep, F.explode_outer(token_runs(F.col("text"))).alias("_run"))
+    lowered = runs.where(F.col("_run").isNotNull()).select(*keep, F.lower("_run").alias("token"))
+    return lowered.where(F.length("token") <= MAX_TOKEN_LENGTH)
 
 
 def distinct_tokens(lines: DataFrame) -> DataFrame:
     """Every distinct token of the lines' text (column ``token``)."""
-    return explode_tokens(field_tokens(lines)).distinct()
+    return explode_tokens(lines).distinct()
 
 
 def hit_tokens(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct tokens of the lines whose stem is a one-token lexicon stem."""
-    return stems_in_lexicon(distinct_tokens(lines), lexicon)
+    return stems_in_lexicon(stem_column(distinct_tokens(lines)), lexicon)
 
 
-def stems_in_lexicon(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Those of the distinct tokens whose stem is a one-token lexicon stem."""
-    return stem_column(distinct).join(single_token_stems(lexicon), on="stem", how="left_semi").select("token")
+def stems_in_lexicon(stems: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Those of the distinct tokens, given with their stems, whose stem is a one-token lexicon stem."""
+    return stems.join(single_token_stems(lexicon), on="stem", how="left_semi").select("token")
 
 
 def with_rate(counts: DataFrame) -> DataFrame:
@@ -137,7 +144,7 @@ def with_rate(counts: DataFrame) -> DataFrame:
 
 def token_counts(lines: DataFrame, *keys: str) -> DataFrame:
     """Occurrences ``n`` of every token per ``keys``."""
-    return explode_tokens(field_tokens(lines, *keys), *keys).groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+    return explode_tokens(lines, *keys).groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lexicon_rate(lines: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:
@@ -154,7 +161,7 @@ def probed_counts(lines: DataFrame, hits: DataFrame, *keys: str) -> DataFrame:
 
     Give ``hits`` as a written table: Spark then knows its size and broadcasts
     it only if it is small."""
-    occurrences = explode_tokens(field_tokens(lines, *keys), *keys)
+    occurrences = explode_tokens(lines, *keys)
     probed = occurrences.join(hits.withColumn("_hit", F.lit(1)), on="token", how="left")
     return probed.groupBy(*keys).agg(F.count("_hit").alias("hits"), F.count(F.lit(1)).alias("tokens"))
 

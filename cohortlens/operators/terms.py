@@ -69,7 +69,7 @@ def content_token_table(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def content_tokens(lines: DataFrame, stop_words: DataFrame, *keys: str) -> DataFrame:
     """Content token occurrences with the given line columns (no stems)."""
-    occ = explode_tokens(field_tokens(lines, *keys), *keys)
+    occ = explode_tokens(lines, *keys)
     return occ.join(_stop_list(stop_words), on="token", how="left_anti")
 
 
@@ -79,9 +79,10 @@ def stem_counts(token_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stemmed.groupBy(*keys, "stem").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def content_stem_counts(token_counts: DataFrame, stop_words: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per-stem counts without stop words, from counts of all tokens."""
-    return stem_counts(token_counts.join(_stop_list(stop_words), on="token", how="left_anti"), keys)
+def content_stem_counts(token_counts: DataFrame, stop_words: DataFrame, keys: Sequence[str], stems: DataFrame) -> DataFrame:
+    """Per-stem counts without stop words, from counts of all tokens and the ``stem`` of each ``token``."""
+    content = token_counts.join(_stop_list(stop_words), on="token", how="left_anti").join(stems, on="token")
+    return content.groupBy(*keys, "stem").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def term_frequency(lines: DataFrame, stop_words: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ base             key                                          scans
 ===============  ===========================================  ============
 authors          kind, cohort, author -> posts, score          lines
 tokens           kind, cohort, month, token -> n               text
+stems            token -> stem                                tokens
 terms            kind, cohort, month, stem -> n                tokens
 places           kind, author, community -> hits, tokens       text
 author_rates     kind, author -> hits, tokens, rate            places
@@ -26,9 +27,12 @@ output folder and returns an index of what it wrote.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import stem_column
 from cohortlens.operators import activity, cohorts, distribution, lexicon, overlap, temporal, terms
 from cohortlens.operators.ranking import top_k, top_per_kind
 from cohortlens.plans import study
@@ -37,6 +41,7 @@ from cohortlens.sources.dumps import accepted_posts, dump_lines
 from cohortlens.sources.tables import study_tables
 
 GROUP = ["kind", "cohort"]
+TABLES_AT_ONCE = 6
 
 
 def _keep(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -65,8 +70,9 @@ def build_bases(spark: SparkSession, folder: str, root: str) -> dict[str, DataFr
     keep("times", temporal.posts_by_hour_date(timed))
     keep("words", terms.word_count(cohort_lines, *GROUP, "month"))
     tokens = keep("tokens", lexicon.token_counts(cohort_lines, *GROUP, "month"))
-    keep("terms", terms.content_stem_counts(tokens, t.stop_words, [*GROUP, "month"]))
-    hits = keep("hit_tokens", lexicon.stems_in_lexicon(tokens.select("token").distinct(), t.lexicon))
+    stems = keep("stems", stem_column(tokens.select("token").distinct()))
+    keep("terms", terms.content_stem_counts(tokens, t.stop_words, [*GROUP, "month"], stems))
+    hits = keep("hit_tokens", lexicon.stems_in_lexicon(stems, t.lexicon))
     places = keep("places", lexicon.probed_counts(lines, hits, "kind", "author", "community"))
     for key, name in (("author", "author_rates"), ("community", "community_rates")):
         sums = places.groupBy("kind", key).agg(F.sum("hits").alias("hits"), F.sum("tokens").alias("tokens"))
@@ -246,11 +252,15 @@ def write_report(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Build the bases once, write every report table below ``out_dir`` and
     return an index (``table``, ``rows``, ``path``)."""
     bases = build_bases(spark, folder, out_dir)
-    index = []
-    for name, df in report_tables(spark, folder, bases).items():
+
+    def write(table: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, df = table
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
+        return name, _keep(spark, df, path).count(), path
+
+    # Most tables are small; written one after another they would leave most cores idle.
+    with ThreadPool(TABLES_AT_ONCE) as pool:
+        index = pool.map(write, report_tables(spark, folder, bases).items(), chunksize=1)
     return spark.createDataFrame(index, "table string, rows long, path string")
 
 

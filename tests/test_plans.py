@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cohortlens.operators import terms
 from cohortlens.plans import study
 
 TEXT_REPORTS = ["lexicon_rate_by_author", "lexicon_rate_by_cohort", "term_frequency_by_month", "topic_trend"]
@@ -69,3 +70,16 @@ def test_no_unpartitioned_window_over_corpus_data(spark, folder, name):
         m = re.search(r"Window \[.*\], \[(.*?)\], \[", line)
         if m is not None and m.group(1).strip() == "":
             assert name in BOUNDED_GLOBAL_WINDOWS, line
+
+
+def test_monthly_terms_stem_each_token_once(spark):
+    """Counts of many months share one list of stems; stop words are left out by token."""
+    counts = spark.createDataFrame(
+        [("2016-02", "running", 2), ("2016-02", "runs", 1), ("2016-03", "runs", 4), ("2016-03", "the", 9)],
+        "month string, token string, n long",
+    )
+    stems = spark.createDataFrame([("running", "run"), ("runs", "run"), ("the", "the")], "token string, stem string")
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    found = terms.content_stem_counts(counts, stop_words, ["month"], stems)
+    assert "regexp_replace" not in final_plan(found)
+    assert sorted(map(tuple, found.collect())) == [("2016-02", "run", 3), ("2016-03", "run", 4)]
