@@ -1,13 +1,16 @@
 """Packing: the sequences give back exactly what the tokenizer says."""
 
 import os
+import random
 from collections import defaultdict
+from time import process_time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlens.llm.packing import pack_documents, piece_lengths
+from cohortlens.llm.packing import WordTokenizer, pack_documents, piece_lengths
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -49,3 +52,21 @@ def test_piece_lengths(tokens):
     assert sum(lengths) == tokens and lengths == sorted(lengths, reverse=True)
     assert all(n & (n - 1) == 0 and n <= 4096 for n in lengths)
     assert len({n for n in lengths if n < 4096}) == len([n for n in lengths if n < 4096])
+
+
+def test_new_words_are_merged_together():
+    letters = random.Random(5)
+    # Made-up words, each new, in texts that also hold marks and runs of white space.
+    words = ["".join(letters.choices("aeionrstlhdéü", k=letters.randint(3, 20))) for _ in range(60_000)]
+    texts = [" ".join(words[at : at + 300]) + ",  it's\n\tDONE 42! " for at in range(0, len(words), 300)]
+    tokenizer, own_way, full_way = Tokenizer.from_file(PATH), [], []
+    for _ in range(3):
+        own = WordTokenizer(PATH)
+        began = process_time()
+        got = list(own.encode(pa.array(texts)))
+        between = process_time()
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        own_way.append(between - began)
+        full_way.append(process_time() - between)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == expected
+    assert min(own_way) < 1.1 * min(full_way)
