@@ -177,13 +177,29 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def mixed_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows that the mix takes, each as often as it does, by the result of ``mix_sources``."""
-    taken = saved(
-        mix.where("copies > 0").select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("copies").alias("_copies")),
-        "mixed-documents",
+    """The rows that the mix takes, each as often as it does, by the result of ``mix_sources`` for ``docs``.
+
+    A source at its limit has all its documents taken equally often.  Their texts
+    stay where they are; only those of other sources are shuffled, to meet their draws."""
+    draws = saved(
+        mix.select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("copies").alias("_copies")),
+        "document-copies",
+    )
+    sources = saved(
+        draws.groupBy(F.col("_source").alias("_of")).agg(F.min("_copies").alias("_least"), F.max("_copies").alias("_most")),
+        "source-copies",
     )
+    known = docs.join(sources, F.col("source").eqNullSafe(F.col("_of")))
+    even = known.where("_least = _most").withColumn("_copies", F.col("_least"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    drawn = known.where("_least < _most").join(draws.where("_copies > 0"), same)
+    return (
+        even.select(*docs.columns, "_copies")
+        .unionByName(drawn.select(*docs.columns, "_copies"))
+        .where("_copies > 0")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select(docs.columns)
+    )
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

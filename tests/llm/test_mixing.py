@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cohortlens.llm.mixing import mix_sources
+from cohortlens.llm.mixing import mix_sources, mixed_rows
 
 
 def step_by_step_targets(sizes: dict) -> dict:
@@ -58,3 +58,26 @@ def test_shared_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a", "x y"), (None, "a", "z"), (1, "a", "q")], "doc_id long, source string, text string")
     assert sorted(r.size for r in mix_sources(docs).collect()) == [1, 3]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_texts_of_evenly_taken_sources_are_not_shuffled(spark, rows, tmp_path):
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    mix = mix_sources(docs)
+    copies = {r.doc_id: r.copies for r in mix.collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # The few sources can be broadcast, the list of documents can not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")
+    try:
+        mixed = mixed_rows(docs, mix)
+        assert Counter(r.doc_id for r in mixed.collect()) == Counter(copies)
+        plan = mixed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    union = next(i for i, line in enumerate(plan) if line.endswith("Union"))
+    edge = plan[union + 1].index(":-")
+    even = [line for line in plan[union + 1 :] if line[edge : edge + 1] == ":"]
+    drawn = plan[union + 1 + len(even) :]
+    assert any("FileScan" in line and "text#" in line for line in even)
+    assert not any("hashpartitioning" in line for line in even)
+    assert any("hashpartitioning" in line for line in drawn)
